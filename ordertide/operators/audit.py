@@ -15,6 +15,7 @@ from ordertide.functions import is_json_object, seconds_between, top_level_field
 from ordertide.operators.merge import customer_candidates, order_candidates
 from ordertide.operators.sequence import hour_bucket, next_row, previous_row, row_number_within
 from ordertide.schemas import (
+    ARRIVAL_ORDER,
     CUSTOMER_ATTRIBUTES,
     CUSTOMER_COLUMNS,
     DECLARED_FIELDS,
@@ -112,6 +113,22 @@ def redeliveries(messages: DataFrame) -> DataFrame:
     )
 
 
+def drop_redeliveries(messages: DataFrame, window_seconds: int = 3600) -> DataFrame:
+    """Records kept once redeliveries are dropped (the batch form of the stream filter).
+
+    A record is dropped when an earlier record, by arrival order, has the same non-null
+    bytes and arrived at most `window_seconds` before it; the nearest earlier copy
+    decides. Records with a null value are all kept.
+    """
+    records = messages.dropDuplicates(RECORD_KEY).select(*RECORD_KEY, "kafka_ts", "value")
+    with_prev = previous_row(
+        records.where(F.col("value").isNotNull()), ["value"], ARRIVAL_ORDER, ["kafka_ts"], hour_bucket("kafka_ts")
+    )
+    gap = seconds_between(F.col("kafka_ts"), F.col("previous")["kafka_ts"])
+    kept = with_prev.where(F.col("previous").isNull() | (gap > F.lit(float(window_seconds)))).drop("previous")
+    return kept.unionByName(records.where(F.col("value").isNull()))
+
+
 # Version-level reports ------------------------------------------------------------------
 
 

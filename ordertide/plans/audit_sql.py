@@ -73,3 +73,15 @@ REUSED_ORDER_IDS_SQL = _RECORDS + (
     "count(DISTINCT customer_id) AS customer_ids FROM cands GROUP BY 1 "
     "HAVING count(DISTINCT created_at) >= 2 OR count(DISTINCT customer_id) >= 2"
 )
+
+STREAM_WITHOUT_REDELIVERIES_SQL = (
+    "SELECT kafka_partition, kafka_offset, kafka_ts, value FROM ("
+    "SELECT *, lag(kafka_ts) OVER (PARTITION BY value ORDER BY kafka_ts, kafka_partition, kafka_offset) AS prev "
+    "FROM (SELECT DISTINCT kafka_partition, kafka_offset, kafka_ts, value FROM order_messages)) "
+    "WHERE value IS NULL OR prev IS NULL OR epoch_us(kafka_ts) - epoch_us(prev) > CAST(3600000000 AS BIGINT)"
+)
+
+REJECT_RATE_BY_ARRIVAL_DAY_SQL = _RECORDS + (
+    "SELECT CAST(timezone('UTC', kafka_ts) AS DATE) AS arrival_date, count(*) AS records, "
+    "count(reason) AS rejected, count(reason) / count(*) AS reject_rate FROM classified GROUP BY 1"
+)

@@ -186,3 +186,6 @@ UNKNOWN_PRODUCTS_SQL = _with_base(
     "SELECT product_id, count(*) AS line_count, count(DISTINCT order_id) AS order_count FROM current_items "
     "WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM catalog) GROUP BY 1"
 )
+ORDER_COUNTS_BY_CHANNEL_PAYMENT_SQL = _with_base(
+    "SELECT channel, payment_method, count(*) AS order_count FROM current_orders GROUP BY 1, 2"
+)
