@@ -125,8 +125,9 @@ def drop_redeliveries(messages: DataFrame, window_seconds: int = 3600) -> DataFr
         records.where(F.col("value").isNotNull()), ["value"], ARRIVAL_ORDER, ["kafka_ts"], hour_bucket("kafka_ts")
     )
     gap = seconds_between(F.col("kafka_ts"), F.col("previous")["kafka_ts"])
-    kept = with_prev.where(F.col("previous").isNull() | (gap > F.lit(float(window_seconds)))).drop("previous")
-    return kept.unionByName(records.where(F.col("value").isNull()))
+    kept = with_prev.where(F.col("previous").isNull() | (gap > F.lit(float(window_seconds))))
+    columns = [*RECORD_KEY, "kafka_ts", "value"]
+    return kept.select(*columns).unionByName(records.where(F.col("value").isNull()).select(*columns))
 
 
 # Version-level reports ------------------------------------------------------------------

@@ -7,16 +7,16 @@ over the union of both, so it is associative and idempotent: redeliveries, copie
 batch boundaries cannot change the result, which is what makes the streaming job's
 retries and restarts safe.
 
-`latest_by_key` is a `max_by` aggregate, so Spark aggregates partially before the
-shuffle: a hot key (one customer in a tenth of all orders) collapses to one row per map
-task instead of landing whole on one reducer.
+`latest_by_key` keeps the first row per key in descending position order; Spark limits
+each key to one row per map task before the shuffle, so a hot key (one customer in a
+tenth of all orders) reaches the reducer as one row per task, not as a tenth of the data.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.schemas import (
@@ -35,10 +35,15 @@ DUPLICATE_LINES = ("last", "sum")
 
 
 def latest_by_key(candidates: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
-    """One row per key: the candidate with the greatest `order_by` tuple, all columns kept."""
-    payload = [c for c in candidates.columns if c not in keys]
-    winner = F.max_by(F.struct(*payload), F.struct(*order_by)).alias("_winner")
-    return candidates.groupBy(*keys).agg(winner).select(*keys, *[F.col("_winner")[c].alias(c) for c in payload])
+    """One row per key: the candidate with the greatest `order_by` tuple, all columns kept.
+
+    Written as `row_number() == 1` over the key: Spark plans a partial WindowGroupLimit
+    before the shuffle (each map task keeps one row per key), and columns that the
+    caller never reads are pruned from the scans below.
+    """
+    latest_first = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order_by])
+    ranked = candidates.withColumn("_rank", F.row_number().over(latest_first))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def _event_position() -> list[Column]:

@@ -46,10 +46,19 @@ def classify_messages(raw: DataFrame) -> DataFrame:
     JSON is parsed once per row; later steps only read struct fields.
     """
     text = F.col("value").cast("string")
+    # The parse happens in a one-row generator: filters on the parsed fields (such as
+    # "accepted only") cannot be pushed below it, so each message is parsed once rather
+    # than once per field the filter reads.
     parsed = raw.select(
         *[F.col(c) for c in ("kafka_partition", "kafka_offset", "kafka_ts", "value")],
-        is_json_object(text).alias("_is_object"),
-        F.from_json(text, EVENT_SCHEMA).alias("_event"),
+        F.inline(
+            F.array(
+                F.struct(
+                    is_json_object(text).alias("_is_object"),
+                    F.from_json(text, EVENT_SCHEMA).alias("_event"),
+                )
+            )
+        ),
     )
     event = F.col("_event")
     return parsed.select(
