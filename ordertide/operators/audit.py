@@ -130,6 +130,49 @@ def drop_redeliveries(messages: DataFrame, window_seconds: int = 3600) -> DataFr
     return kept.select(*columns).unionByName(records.where(F.col("value").isNull()).select(*columns))
 
 
+def stale_order_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Current lines that their order's winning event does not list.
+
+    Lines are never deleted, so an update that drops a line (or a reused order id)
+    leaves the old line in place; these are the lines `stale_lines="replace"` removes.
+    """
+    winners = orders.select("order_id", *[F.col(c).alias(f"order_{c}") for c in POSITION_COLUMNS])
+    joined = items.join(winners, "order_id", "inner")
+    same = F.lit(True)
+    for c in POSITION_COLUMNS:
+        same = same & (F.col(c) == F.col(f"order_{c}"))
+    return joined.where(~same).select(
+        "order_id",
+        "product_id",
+        "category",
+        "line_total",
+        F.col("src_ts").alias("line_src_ts"),
+        F.col("order_src_ts").alias("order_src_ts"),
+    )
+
+
+def repeated_product_lines(accepted: DataFrame) -> DataFrame:
+    """Per product: events listing it more than once, and the lines the later one overwrote.
+
+    Resolved inside each event's own items array; copies of a record count once.
+    """
+    items = F.col("items")
+    overwritten = F.filter(
+        F.transform(items, lambda item, pos: F.struct(pos.alias("pos"), item["product_id"].alias("product_id"))),
+        lambda line: line["product_id"].isNotNull()
+        & F.exists(
+            F.transform(items, lambda item, pos: F.struct(pos.alias("pos"), item["product_id"].alias("product_id"))),
+            lambda other: (other["product_id"] == line["product_id"]) & (other["pos"] > line["pos"]),
+        ),
+    )
+    lines = accepted.select(*RECORD_KEY, F.explode(overwritten).alias("line")).select(
+        *RECORD_KEY, F.col("line.product_id").alias("product_id"), F.col("line.pos").alias("pos")
+    ).distinct()
+    return lines.groupBy("product_id").agg(
+        F.count_distinct(*RECORD_KEY).alias("events"), F.count(F.lit(1)).alias("overwritten_lines")
+    )
+
+
 # Version-level reports ------------------------------------------------------------------
 
 

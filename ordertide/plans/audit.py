@@ -68,3 +68,12 @@ def approx_order_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_top_products(load_current(spark, root).items)
+
+
+def stale_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    current = load_current(spark, root)
+    return audit.stale_order_lines(current.items, current.orders)
+
+
+def repeated_product_lines(spark: SparkSession, root: str) -> DataFrame:
+    return audit.repeated_product_lines(load_sources(spark, root).accepted)

@@ -85,3 +85,14 @@ REJECT_RATE_BY_ARRIVAL_DAY_SQL = _RECORDS + (
     "SELECT CAST(timezone('UTC', kafka_ts) AS DATE) AS arrival_date, count(*) AS records, "
     "count(reason) AS rejected, count(reason) / count(*) AS reject_rate FROM classified GROUP BY 1"
 )
+
+STALE_ORDER_LINES_SQL = BASE_CTE + (
+    "SELECT i.order_id, i.product_id, i.category, i.line_total, i.src_ts AS line_src_ts, o.src_ts AS order_src_ts "
+    "FROM current_items i JOIN current_orders o ON i.order_id = o.order_id "
+    "WHERE NOT (i.src_ts = o.src_ts AND i.src_partition = o.src_partition AND i.src_offset = o.src_offset)"
+)
+REPEATED_PRODUCT_LINES_SQL = _RECORDS + (
+    "SELECT product_id, count(DISTINCT (kafka_partition, kafka_offset)) AS events, count(*) AS overwritten_lines "
+    "FROM (SELECT *, row_number() OVER (PARTITION BY kafka_partition, kafka_offset, product_id "
+    "ORDER BY item_pos DESC) AS rn FROM event_lines WHERE product_id IS NOT NULL) WHERE rn > 1 GROUP BY 1"
+)

@@ -30,6 +30,8 @@ PAIRS = {
     "order_status_transitions": (audit.order_status_transitions, audit_sql.ORDER_STATUS_TRANSITIONS_SQL),
     "customer_country_moves": (audit.customer_country_moves, audit_sql.CUSTOMER_COUNTRY_MOVES_SQL),
     "reused_order_ids": (audit.reused_order_ids, audit_sql.REUSED_ORDER_IDS_SQL),
+    "stale_order_lines": (audit.stale_order_lines, audit_sql.STALE_ORDER_LINES_SQL),
+    "repeated_product_lines": (audit.repeated_product_lines, audit_sql.REPEATED_PRODUCT_LINES_SQL),
 }
 for name in [
     "orders_per_hour", "orders_per_hour_of_day", "revenue_by_category", "revenue_by_category_statuses",
