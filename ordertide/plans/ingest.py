@@ -11,10 +11,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.operators import parse
+from ordertide.operators import merge, parse
 from ordertide.plans.current import current_tables, load_sources
 from ordertide.schemas import CUSTOMER_COLUMNS, ITEM_COLUMNS, ORDER_COLUMNS
-from ordertide.session import new_work_dir
+from ordertide.session import checkpoint_root, new_work_dir
 from ordertide.sources.snapshots import read_snapshot_table, write_snapshot_set
 
 # The instant the as-of audits are taken at by default.
@@ -91,15 +91,22 @@ def rebuild_tables(spark: SparkSession, root: str, out_root: str) -> str:
     `out_root` and replaces any earlier rebuild whole. Returns the version id.
     """
     sources = load_sources(spark, root, empty_start=True)
-    current = current_tables(sources)
-    rejects = parse.one_per_record(parse.rejected_records(sources.classified))
+    checkpoint_root(spark)
+    # Four tables derive from the same parsed records: parse once, into the shared
+    # checkpoint folder (which also survives the loss of executors).
+    classified = sources.classified.checkpoint(eager=True)
+    accepted = parse.accepted_events(classified)
+    customers = merge.upsert_customers(sources.customers, accepted)
+    orders = merge.upsert_orders(sources.orders, accepted)
+    items = merge.upsert_items(sources.items, accepted)
+    rejects = parse.one_per_record(parse.rejected_records(classified))
     return write_snapshot_set(
         spark,
         out_root,
         {
-            "customers": current.customers.select(*CUSTOMER_COLUMNS),
-            "orders": current.orders.select(*ORDER_COLUMNS),
-            "order_items": current.items.select(*ITEM_COLUMNS),
+            "customers": customers.select(*CUSTOMER_COLUMNS),
+            "orders": orders.select(*ORDER_COLUMNS),
+            "order_items": items.select(*ITEM_COLUMNS),
             "rejects": rejects,
         },
     )

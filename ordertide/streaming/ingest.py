@@ -63,10 +63,17 @@ class OrderIngest:
     refresh: called after each committed batch, e.g. to recompute dashboard metrics.
     """
 
-    def __init__(self, store: BatchStore, after_table_written: TableHook | None = None, refresh: RefreshHook | None = None):
+    def __init__(
+        self,
+        store: BatchStore,
+        after_table_written: TableHook | None = None,
+        refresh: RefreshHook | None = None,
+        compact_every: int | None = None,
+    ):
         self.store = store
         self.after_table_written = after_table_written
         self.refresh = refresh
+        self.compact_every = compact_every
         self._run: str | None = None
 
     def run_id(self) -> str:
@@ -89,6 +96,8 @@ class OrderIngest:
             classified.unpersist()
         if self.refresh is not None:
             self.refresh(self.store, run, batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.store.compact()
 
 
 def start_order_ingest(
@@ -99,6 +108,7 @@ def start_order_ingest(
     trigger: dict | None = None,
     after_table_written: TableHook | None = None,
     refresh: RefreshHook | None = None,
+    compact_every: int | None = None,
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Start the order job on a message stream, keeping its tables under `store_root`.
@@ -106,13 +116,14 @@ def start_order_ingest(
     starting_tables: customers / orders / order_items to start from on the first start
     (ignored once the store exists). trigger: keyword arguments of
     `DataStreamWriter.trigger`, e.g. {"availableNow": True}; default is Spark's
-    micro-batch trigger.
+    micro-batch trigger. compact_every: fold committed batches into a new base every
+    n batches, so reads stay proportional to the tables rather than to their history.
     """
     spark = messages.sparkSession
     store = order_store(spark, store_root)
     store.initialize(starting_tables or {})
     writer = (
-        messages.writeStream.foreachBatch(OrderIngest(store, after_table_written, refresh))
+        messages.writeStream.foreachBatch(OrderIngest(store, after_table_written, refresh, compact_every))
         .option("checkpointLocation", store.checkpoint)
         .outputMode("append")
     )

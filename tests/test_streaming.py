@@ -57,7 +57,7 @@ def test_streamed_tables_equal_batch_tables(spark, small, scratch, expected):
     store = f"{scratch}/store"
     refresher = live.metric_refresher({"orders_per_hour": live.LIVE_METRICS["orders_per_hour"]})
     q = start_order_ingest(read_file_stream(spark, landing, 1), store, starting_tables=starting(spark, small),
-                           trigger={"availableNow": True}, refresh=refresher)
+                           trigger={"availableNow": True}, refresh=refresher, compact_every=2)
     q.awaitTermination()
     assert len(q.recentProgress) >= 3
     for name, want in expected.items():
