@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exact audit jobs.
+"""Expected-result SQL (DuckDB dialect) for the exact audit jobs.
 
 Version histories use plain per-key window functions here; the Spark jobs compute the
 same neighbours with bucketed windows.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the dashboard and business metric jobs.
+"""Expected-result SQL (DuckDB dialect) for the dashboard and business metric jobs.
 
 Each statement builds the current tables with the shared ingest CTEs and aggregates them
 in the plainest way: joins before grouping, decimal cents for money, UTC for hours/days.

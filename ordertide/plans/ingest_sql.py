@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ingest jobs, used to test them.
+"""Expected-result SQL (DuckDB dialect) for the ingest jobs, used to test them.
 
 The SQL restates the parsing rules independently of Spark: a record is an event when its
 text is one valid JSON object; a field whose JSON type does not fit its column is null;

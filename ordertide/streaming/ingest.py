@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +23,14 @@ from ordertide.operators.merge import customer_candidates, item_candidates, late
 from ordertide.operators.parse import accepted_events, classify_messages, one_per_record, rejected_records
 from ordertide.schemas import CUSTOMER_KEY, ITEM_KEY, ORDER_KEY, POSITION_COLUMNS, RECORD_KEY
 from ordertide.session import use_utc
+from ordertide.streaming.increments import (
+    INCREMENTS,
+    batch_delta,
+    metric_specs,
+    metric_table,
+    read_metric,
+    starting_values,
+)
 from ordertide.streaming.store import ORDER_TABLES, BatchStore, TableSpec
 
 # Narrow per-record log used for arrival statistics (one row per distinct record).
@@ -38,9 +47,25 @@ TableHook = Callable[[str, int], None]
 RefreshHook = Callable[[BatchStore, str, int], None]
 
 
-def order_store(spark: SparkSession, root: str) -> BatchStore:
-    """The batch store the ingest job writes under `root`."""
-    return BatchStore(spark, root, INGEST_TABLES)
+def _recorded_metrics(spark: SparkSession, root: str) -> list[str]:
+    try:
+        return [r["name"] for r in spark.read.json(f"{root.rstrip('/')}/_live_metrics").collect()]
+    except AnalysisException:
+        return []
+
+
+def order_store(spark: SparkSession, root: str, live_metrics: list[str] | None = None) -> BatchStore:
+    """The batch store the ingest job writes under `root`.
+
+    live_metrics: metrics kept by deltas (see `increments.INCREMENTS`); when None, the
+    ones recorded when the store was created.
+    """
+    chosen = _recorded_metrics(spark, root) if live_metrics is None else list(live_metrics)
+    return BatchStore(spark, root, {**INGEST_TABLES, **metric_specs(chosen)})
+
+
+def live_metrics_of(store: BatchStore) -> list[str]:
+    return [m for m in INCREMENTS if metric_table(m) in store.tables]
 
 
 def batch_changes(classified: DataFrame) -> dict[str, DataFrame]:
@@ -90,6 +115,13 @@ class OrderIngest:
                 changes.write.mode("overwrite").parquet(self.store.batch_path(name, run, batch_id))
                 if self.after_table_written is not None:
                     self.after_table_written(name, batch_id)
+            for metric in live_metrics_of(self.store):
+                inc = INCREMENTS[metric]
+                written = self.store.spark.read.schema(self.store.tables[inc.source].ddl).parquet(
+                    self.store.batch_path(inc.source, run, batch_id)
+                )
+                delta = batch_delta(self.store, inc, written)
+                delta.write.mode("overwrite").parquet(self.store.batch_path(metric_table(metric), run, batch_id))
             newest = classified.where(F.col("reason").isNull()).agg(F.max("created_at").alias("t")).first()["t"]
             self.store.commit(run, batch_id, newest)
         finally:
@@ -109,6 +141,7 @@ def start_order_ingest(
     after_table_written: TableHook | None = None,
     refresh: RefreshHook | None = None,
     compact_every: int | None = None,
+    live_metrics: tuple[str, ...] = (),
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Start the order job on a message stream, keeping its tables under `store_root`.
@@ -118,10 +151,26 @@ def start_order_ingest(
     `DataStreamWriter.trigger`, e.g. {"availableNow": True}; default is Spark's
     micro-batch trigger. compact_every: fold committed batches into a new base every
     n batches, so reads stay proportional to the tables rather than to their history.
+    live_metrics: metrics to keep by per-batch deltas, fixed when the store is created
+    (orders_per_hour, order_counts, revenue_by_category, reject_rate).
     """
     spark = messages.sparkSession
-    store = order_store(spark, store_root)
-    store.initialize(starting_tables or {})
+    if order_store(spark, store_root).is_initialized():
+        store = order_store(spark, store_root)
+    else:
+        chosen = list(live_metrics)
+        unknown = set(chosen) - set(INCREMENTS)
+        if unknown:
+            raise ValueError(f"unknown live metrics: {sorted(unknown)}")
+        store = order_store(spark, store_root, chosen)
+        starting = dict(starting_tables or {})
+        for metric in chosen:
+            inc = INCREMENTS[metric]
+            if inc.source in starting:
+                starting[metric_table(metric)] = starting_values(inc, starting[inc.source])
+        record = spark.createDataFrame([(m,) for m in chosen], "name string")
+        record.coalesce(1).write.mode("overwrite").json(f"{store.root}/_live_metrics")
+        store.initialize(starting)
     writer = (
         messages.writeStream.foreachBatch(OrderIngest(store, after_table_written, refresh, compact_every))
         .option("checkpointLocation", store.checkpoint)
@@ -137,3 +186,9 @@ def start_order_ingest(
 def read_current(spark: SparkSession, store_root: str, name: str) -> DataFrame:
     """One current table of an order store: customers, orders, order_items or rejects."""
     return order_store(spark, store_root).table(name)
+
+
+def read_live_metric(spark: SparkSession, store_root: str, name: str) -> DataFrame:
+    """A metric the order job keeps by deltas: orders_per_hour, order_counts,
+    revenue_by_category or reject_rate."""
+    return read_metric(order_store(spark, store_root), name)

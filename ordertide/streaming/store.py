@@ -44,10 +44,15 @@ from ordertide.sources.tables import CUSTOMER_TYPES, ITEM_TYPES, ORDER_TYPES
 
 @dataclass(frozen=True)
 class TableSpec:
+    """A stored table. `combine` says how batches merge: "latest" keeps the latest row
+    per key by `order_by`; "sum" adds the `measures` per key (for metric deltas)."""
+
     keys: list[str]
     columns: list[str]
     order_by: list[str]
     ddl: str
+    combine: str = "latest"
+    measures: tuple[str, ...] = ()
 
 
 def _ddl(types: dict[str, str]) -> str:
@@ -196,6 +201,8 @@ class BatchStore:
         if delta is None:
             return base.select(*spec.columns)
         union = base.select(*spec.columns).unionByName(delta.select(*spec.columns))
+        if spec.combine == "sum":
+            return union.groupBy(*spec.keys).agg(*[F.sum(m).alias(m) for m in spec.measures]).select(*spec.columns)
         return latest_by_key(union, spec.keys, spec.order_by).select(*spec.columns)
 
     def max_event_time(self, before: tuple[str, int] | None = None):

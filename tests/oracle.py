@@ -1,4 +1,4 @@
-"""Compare a Spark DataFrame with the rows of reference SQL run in DuckDB.
+"""Compare a Spark DataFrame with the rows of DuckDB SQL run in DuckDB.
 
 Both sides are normalised to plain Python values: instants become naive UTC datetimes,
 floats are rounded to six decimals, nested rows become tuples, and rows are compared as

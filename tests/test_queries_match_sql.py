@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows DuckDB computes from the same
+"""Every job with DuckDB SQL returns exactly the rows DuckDB computes from the same
 tables, on the smallest scale of the standard tables."""
 
 import pytest
@@ -57,13 +57,13 @@ ODD = [
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_matches_reference_sql(spark, small, name):
+def test_matches_duckdb_sql(spark, small, name):
     job, sql = PAIRS[name]
     assert_same_rows(job(spark, small), sql, small)
 
 
 @pytest.mark.parametrize("name", ODD)
-def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
+def test_matches_duckdb_sql_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     job, sql = PAIRS[name]
     assert_same_rows(job(spark, odd), sql, odd)

@@ -57,7 +57,8 @@ def test_streamed_tables_equal_batch_tables(spark, small, scratch, expected):
     store = f"{scratch}/store"
     refresher = live.metric_refresher({"orders_per_hour": live.LIVE_METRICS["orders_per_hour"]})
     q = start_order_ingest(read_file_stream(spark, landing, 1), store, starting_tables=starting(spark, small),
-                           trigger={"availableNow": True}, refresh=refresher, compact_every=2)
+                           trigger={"availableNow": True}, refresh=refresher, compact_every=2,
+                           live_metrics=("orders_per_hour", "order_counts", "revenue_by_category", "reject_rate"))
     q.awaitTermination()
     assert len(q.recentProgress) >= 3
     for name, want in expected.items():
@@ -65,6 +66,18 @@ def test_streamed_tables_equal_batch_tables(spark, small, scratch, expected):
     from ordertide.operators.metrics import orders_per_hour
     batch_metric = orders_per_hour(current_tables(load_sources(spark, small)).orders)
     assert rows(live.read_live_metric(spark, store, "orders_per_hour")) == rows(batch_metric)
+    current = current_tables(load_sources(spark, small))
+    from ordertide.operators import metrics
+    from ordertide.operators.audit import reject_summary
+    from ordertide.streaming.ingest import read_live_metric
+    assert rows(read_live_metric(spark, store, "orders_per_hour")) == rows(batch_metric)
+    assert rows(read_live_metric(spark, store, "revenue_by_category")) == rows(metrics.revenue_by_category(current.items))
+    counts = current.orders.groupBy("channel", "payment_method").agg(F.count(F.lit(1)).alias("order_count"))
+    assert rows(read_live_metric(spark, store, "order_counts")) == rows(counts)
+    per_day = read_live_metric(spark, store, "reject_rate").agg(F.sum("records"), F.sum("rejected")).first()
+    summary = {r["reason"]: r["record_count"] for r in reject_summary(load_sources(spark, small).classified).collect()}
+    assert per_day[0] == sum(summary.values())
+    assert per_day[1] == sum(v for k, v in summary.items() if k != "accepted")
 
 
 class Stop(RuntimeError):
