@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordertide.functions import event_time, is_json_object
 from ordertide.schemas import (
@@ -24,6 +25,20 @@ from ordertide.schemas import (
 )
 
 
+_CORRUPT = "_unparsed"
+_PARSE_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField(_CORRUPT, T.StringType())])
+_PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT}
+
+
+def balance_partitions(df: DataFrame, min_partitions: int) -> DataFrame:
+    """Spread a source read in fewer than `min_partitions` splits (a few large row groups)
+    over `min_partitions` tasks, so parsing uses every core. Sources with enough splits,
+    as at scale, are returned unchanged and are not shuffled."""
+    if df.rdd.getNumPartitions() >= min_partitions:
+        return df
+    return df.repartition(min_partitions)
+
+
 def decode_messages(raw: DataFrame) -> DataFrame:
     """Add the message text: the value bytes read as UTF-8."""
     return raw.withColumn("text", F.col("value").cast("string"))
@@ -51,16 +66,19 @@ def classify_messages(raw: DataFrame) -> DataFrame:
     # than once per field the filter reads.
     parsed = raw.select(
         *[F.col(c) for c in ("kafka_partition", "kafka_offset", "kafka_ts", "value")],
-        F.inline(
-            F.array(
-                F.struct(
-                    is_json_object(text).alias("_is_object"),
-                    F.from_json(text, EVENT_SCHEMA).alias("_event"),
-                )
-            )
-        ),
+        F.inline(F.array(F.struct(F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_event")))),
     )
     event = F.col("_event")
+    # A clean parse of text that ends with '}' is one JSON object. The parser flags
+    # everything else it could not fully read (truncated text, arrays, literals, and
+    # also mistyped fields); only those rare rows are scanned again to tell a complete
+    # object with a mistyped field from broken text.
+    is_object = (
+        F.when(event.isNull(), F.lit(False))
+        .when(event[_CORRUPT].isNull(), F.coalesce(F.rtrim(text).endswith("}"), F.lit(False)))
+        .otherwise(is_json_object(text))
+    )
+    parsed = parsed.withColumn("_is_object", is_object)
     return parsed.select(
         "kafka_partition",
         "kafka_offset",

@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.operators import merge
-from ordertide.operators.parse import accepted_events, classify_messages
+from ordertide.operators.parse import accepted_events, balance_partitions, classify_messages
 from ordertide.session import use_utc
 from ordertide.sources import tables
 
@@ -45,7 +45,8 @@ def load_sources(spark: SparkSession, root: str, *, empty_start: bool = False) -
     items = tables.read_items(spark, root)
     if empty_start:
         customers, orders, items = customers.limit(0), orders.limit(0), items.limit(0)
-    return OrderSources(tables.read_messages(spark, root), customers, orders, items)
+    messages = balance_partitions(tables.read_messages(spark, root), spark.sparkContext.defaultParallelism)
+    return OrderSources(messages, customers, orders, items)
 
 
 @dataclass(frozen=True)
