@@ -90,6 +90,6 @@ def write_messages(messages: DataFrame, path: str | None = None, kafka_servers:
             .save()
         )
     elif path is not None:
-        messages.write.mode("overwrite").parquet(path)
+        messages.write.mode("errorifexists").parquet(path)
     else:
         raise ValueError("give a folder path or Kafka servers")

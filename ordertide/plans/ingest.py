@@ -23,7 +23,7 @@ DEFAULT_AS_OF = "2026-04-01 00:00:00"
 
 def _written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(spark, purpose)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -1,8 +1,8 @@
 """Whole-set table snapshots with atomic replacement.
 
-A rebuild writes every table of a set under a fresh version folder and only then points
-`<root>/_latest` at it, so readers see either the previous set or the new one, never a
-mix. Older versions stay in place for audits; nothing is deleted.
+A rebuild writes every table of a set under a fresh version folder and only then adds a
+marker `<root>/_published/version=<v>`; readers take the newest marker, so they see either
+the previous set or the new one, never a mix. Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -18,15 +18,16 @@ def write_snapshot_set(spark: SparkSession, root: str, named_tables: dict[str, D
     root = root.rstrip("/")
     version = uuid.uuid4().hex
     for name, df in named_tables.items():
-        df.write.mode("overwrite").parquet(f"{root}/versions/{version}/{name}")
-    marker = spark.range(1).select(F.lit(version).alias("version"))
-    marker.coalesce(1).write.mode("overwrite").json(f"{root}/_latest")
+        df.write.mode("errorifexists").parquet(f"{root}/versions/{version}/{name}")
+    marker = spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("published_at"))
+    marker.coalesce(1).write.mode("errorifexists").json(f"{root}/_published/version={version}")
     return version
 
 
 def latest_version(spark: SparkSession, root: str) -> str:
     """The published version id of a snapshot set."""
-    row = spark.read.json(f"{root.rstrip('/')}/_latest").select("version").first()
+    markers = spark.read.schema("version string, published_at timestamp").option("recursiveFileLookup", "true")
+    row = markers.json(f"{root.rstrip('/')}/_published").orderBy(F.col("published_at").desc()).first()
     if row is None:
         raise FileNotFoundError(f"no published snapshot under {root}")
     return row["version"]

@@ -31,7 +31,7 @@ from ordertide.streaming.increments import (
     read_metric,
     starting_values,
 )
-from ordertide.streaming.store import ORDER_TABLES, BatchStore, TableSpec
+from ordertide.streaming.store import ORDER_TABLES, BatchRef, BatchStore, TableSpec, new_attempt
 
 # Narrow per-record log used for arrival statistics (one row per distinct record).
 ARRIVALS = "arrivals"
@@ -44,7 +44,7 @@ ARRIVALS_SPEC = TableSpec(
 INGEST_TABLES = {**ORDER_TABLES, ARRIVALS: ARRIVALS_SPEC}
 
 TableHook = Callable[[str, int], None]
-RefreshHook = Callable[[BatchStore, str, int], None]
+RefreshHook = Callable[[BatchStore, BatchRef], None]
 
 
 def _recorded_metrics(spark: SparkSession, root: str) -> list[str]:
@@ -108,26 +108,26 @@ class OrderIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         use_utc(batch.sparkSession)
-        run = self.run_id()
+        ref = new_attempt(self.run_id(), batch_id)
         classified = classify_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for name, changes in batch_changes(classified).items():
-                changes.write.mode("overwrite").parquet(self.store.batch_path(name, run, batch_id))
+                changes.write.mode("errorifexists").parquet(self.store.batch_path(name, ref))
                 if self.after_table_written is not None:
                     self.after_table_written(name, batch_id)
             for metric in live_metrics_of(self.store):
                 inc = INCREMENTS[metric]
                 written = self.store.spark.read.schema(self.store.tables[inc.source].ddl).parquet(
-                    self.store.batch_path(inc.source, run, batch_id)
+                    self.store.batch_path(inc.source, ref)
                 )
                 delta = batch_delta(self.store, inc, written)
-                delta.write.mode("overwrite").parquet(self.store.batch_path(metric_table(metric), run, batch_id))
+                delta.write.mode("errorifexists").parquet(self.store.batch_path(metric_table(metric), ref))
             newest = classified.where(F.col("reason").isNull()).agg(F.max("created_at").alias("t")).first()["t"]
-            self.store.commit(run, batch_id, newest)
+            self.store.commit(ref, newest)
         finally:
             classified.unpersist()
         if self.refresh is not None:
-            self.refresh(self.store, run, batch_id)
+            self.refresh(self.store, ref)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.store.compact()
 
@@ -169,7 +169,7 @@ def start_order_ingest(
             if inc.source in starting:
                 starting[metric_table(metric)] = starting_values(inc, starting[inc.source])
         record = spark.createDataFrame([(m,) for m in chosen], "name string")
-        record.coalesce(1).write.mode("overwrite").json(f"{store.root}/_live_metrics")
+        record.coalesce(1).write.mode("errorifexists").json(f"{store.root}/_live_metrics")
         store.initialize(starting)
     writer = (
         messages.writeStream.foreachBatch(OrderIngest(store, after_table_written, refresh, compact_every))

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordertide.operators.parse import accepted_events, classify_messages, one_per_record
 from ordertide.session import use_utc
-from ordertide.streaming.store import BatchStore, TableSpec
+from ordertide.streaming.store import BatchStore, TableSpec, new_attempt
 
 LATE_COUNTS = "late_counts"
 LATE_TABLES = {
@@ -41,11 +41,11 @@ class LateEventCounter:
         use_utc(batch.sparkSession)
         if self._run is None:
             self._run = self.store.run_id()
-        run = self._run
+        ref = new_attempt(self._run, batch_id)
         events = one_per_record(accepted_events(classify_messages(batch))).where(F.col("created_at").isNotNull())
         events = events.select("created_at").persist()
         try:
-            seen = self.store.max_event_time(before=(run, batch_id))
+            seen = self.store.max_event_time(before=ref)
             hour = F.date_trunc("hour", "created_at")
             if seen is None:
                 late = events.limit(0)
@@ -53,10 +53,10 @@ class LateEventCounter:
                 watermark = F.lit(seen - self.delay).cast("timestamp")
                 late = events.where(hour + F.expr("INTERVAL 1 HOUR") <= watermark)
             counts = late.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("late_events"))
-            counts = counts.select("hour", F.lit(f"{run}/{batch_id}").alias("batch_key"), "late_events")
-            counts.write.mode("overwrite").parquet(self.store.batch_path(LATE_COUNTS, run, batch_id))
+            counts = counts.select("hour", F.lit(f"{ref.run}/{ref.batch}").alias("batch_key"), "late_events")
+            counts.write.mode("errorifexists").parquet(self.store.batch_path(LATE_COUNTS, ref))
             newest = events.agg(F.max("created_at").alias("t")).first()["t"]
-            self.store.commit(run, batch_id, newest)
+            self.store.commit(ref, newest)
         finally:
             events.unpersist()
 

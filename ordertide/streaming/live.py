@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ordertide.operators import metrics
 from ordertide.streaming.ingest import ARRIVALS, order_store
-from ordertide.streaming.store import BatchStore
+from ordertide.streaming.store import BatchRef, BatchStore
 
 MetricFn = Callable[["StoreTables"], DataFrame]
 
@@ -91,19 +91,20 @@ LIVE_METRICS: dict[str, MetricFn] = {
 
 def metric_refresher(
     chosen: dict[str, MetricFn], every: int = 1, countries: DataFrame | None = None
-) -> Callable[[BatchStore, str, int], None]:
+) -> Callable[[BatchStore, BatchRef], None]:
     """A refresh hook for `start_order_ingest` that snapshots `chosen` metrics."""
 
-    def refresh(store: BatchStore, run: str, batch: int) -> None:
-        if batch % every:
+    def refresh(store: BatchStore, ref: BatchRef) -> None:
+        if ref.batch % every:
             return
         tables = StoreTables(store, countries)
+        snapshot = f"run={ref.run}/batch={ref.batch}/attempt={ref.attempt}"
         for name, fn in chosen.items():
-            fn(tables).write.mode("overwrite").parquet(f"{store.root}/metrics/{name}/run={run}/batch={batch}")
+            fn(tables).write.mode("errorifexists").parquet(f"{store.root}/metrics/{name}/{snapshot}")
         marker = store.spark.range(1).select(
-            F.lit(run).alias("run"), F.lit(batch).cast("long").alias("batch"), F.current_timestamp().alias("refreshed_at")
+            F.lit(snapshot).alias("snapshot"), F.current_timestamp().alias("refreshed_at")
         )
-        marker.coalesce(1).write.mode("overwrite").json(f"{store.root}/metrics/_refreshed/run={run}/batch={batch}")
+        marker.coalesce(1).write.mode("errorifexists").json(f"{store.root}/metrics/_refreshed/{snapshot}")
 
     return refresh
 
@@ -112,15 +113,15 @@ def read_live_metric(spark: SparkSession, store_root: str, name: str) -> DataFra
     """The most recently refreshed snapshot of one live metric."""
     root = store_root.rstrip("/")
     try:
-        markers = spark.read.schema("run string, batch long, refreshed_at timestamp").option(
+        markers = spark.read.schema("snapshot string, refreshed_at timestamp").option(
             "recursiveFileLookup", "true"
         ).json(f"{root}/metrics/_refreshed")
-        latest = markers.orderBy(F.col("refreshed_at").desc(), F.col("batch").desc()).first()
+        latest = markers.orderBy(F.col("refreshed_at").desc(), F.col("snapshot").desc()).first()
     except AnalysisException:
         latest = None
     if latest is None:
         raise FileNotFoundError(f"no refreshed snapshot of {name} under {root}")
-    return spark.read.parquet(f"{root}/metrics/{name}/run={latest['run']}/batch={latest['batch']}")
+    return spark.read.parquet(f"{root}/metrics/{name}/{latest['snapshot']}")
 
 
 def store_tables(spark: SparkSession, store_root: str, countries: DataFrame | None = None) -> StoreTables:

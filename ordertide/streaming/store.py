@@ -2,17 +2,19 @@
 
 Layout under the store root:
 
-    base/<table>/                         starting state, written once
-    batches/<table>/run=<r>/batch=<b>/    one batch's changes to a table
-    _commits/run=<r>/batch=<b>/           marker: the batch is complete in every table
-    _checkpoint/                          the streaming query's checkpoint
-
-A batch writes each table's changes with overwrite, so a retried batch replaces its own
-partial output, and only then writes its marker. Readers take the base plus the batches
-that have a marker and keep the latest row per key by stream position, so a batch shows
-up in all tables at once or not at all, and results do not depend on how the stream was
-cut into batches. `run` is the checkpoint's query id: a fresh checkpoint never
-overwrites the batches of an earlier run. `compact` folds committed batches into a new
+    base/<version>/<table>/                          starting state, or a compaction
+    _base/version=<v>/                               marker: a base version is complete
+    batches/<table>/run=<r>/batch=<b>/attempt=<a>/   one attempt's changes to a table
+    _commits/run=<r>/batch=<b>/attempt=<a>/          marker: complete in every table
+    _checkpoint/                                     the streaming query's checkpoint
+
+Each attempt at a batch writes every table's changes under its own attempt folder and only
+then writes its marker; a retried batch writes a new attempt, and readers take the latest
+committed attempt of each batch. Readers take the newest base plus the batches that have
+a marker and keep the latest row per key by stream position, so a batch shows up in all
+tables at once or not at all, and results do not depend on how the stream was cut into
+batches. `run` is the checkpoint's query id, so a fresh checkpoint never mixes with the
+batches of an earlier run. `compact` folds committed batches into a new
 base version so reads stay proportional to the table, not to its history.
 """
 
@@ -21,6 +23,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -72,13 +75,32 @@ COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("run", T.StringType()),
         T.StructField("batch", T.LongType()),
+        T.StructField("attempt", T.StringType()),
         T.StructField("max_event_time", T.TimestampType()),
+        T.StructField("committed_at", T.TimestampType()),
     ]
 )
+BASE_SCHEMA = "version string, created_at timestamp"
+
+
+class BatchRef(NamedTuple):
+    """One attempt at one micro-batch of one run (the checkpoint's query id)."""
+
+    run: str
+    batch: int
+    attempt: str
+
+
+def new_attempt(run: str, batch: int) -> BatchRef:
+    return BatchRef(run, batch, uuid.uuid4().hex)
 
 
 class BatchStore:
-    """A folder of keyed tables whose changes arrive as committed micro-batches."""
+    """A folder of keyed tables whose changes arrive as committed micro-batches.
+
+    Nothing in the folder is ever overwritten or deleted: every attempt at a batch writes
+    its own folders, every marker is a new file, and readers choose among them.
+    """
 
     def __init__(self, spark: SparkSession, root: str, tables: dict[str, TableSpec] | None = None):
         self.spark = spark
@@ -91,11 +113,8 @@ class BatchStore:
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
-    def batch_path(self, name: str, run: str, batch: int) -> str:
-        return f"{self.root}/batches/{name}/run={run}/batch={batch}"
-
-    def _commit_path(self, run: str, batch: int) -> str:
-        return f"{self.root}/_commits/run={run}/batch={batch}"
+    def batch_path(self, name: str, ref: BatchRef) -> str:
+        return f"{self.root}/batches/{name}/run={ref.run}/batch={ref.batch}/attempt={ref.attempt}"
 
     # Runs and commits ---------------------------------------------------------------
 
@@ -107,30 +126,42 @@ class BatchStore:
         return json.loads(text["value"])["id"]
 
     def commits(self) -> DataFrame:
-        """One row per committed batch: run, batch, max_event_time."""
+        """One row per committed batch (its latest committed attempt)."""
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(
+            markers = self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(
                 f"{self.root}/_commits"
             )
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return latest_by_key(markers, ["run", "batch"], ["committed_at", "attempt"])
+
+    def commit(self, ref: BatchRef, max_event_time=None) -> None:
+        marker = self.spark.range(1).select(
+            F.lit(ref.run).alias("run"),
+            F.lit(ref.batch).cast("long").alias("batch"),
+            F.lit(ref.attempt).alias("attempt"),
+            F.lit(max_event_time).cast("timestamp").alias("max_event_time"),
+            F.current_timestamp().alias("committed_at"),
+        )
+        path = f"{self.root}/_commits/run={ref.run}/batch={ref.batch}/attempt={ref.attempt}"
+        marker.coalesce(1).write.mode("errorifexists").json(path)
 
-    def commit(self, run: str, batch: int, max_event_time=None) -> None:
-        marker = self.spark.createDataFrame([(run, batch, max_event_time)], COMMIT_SCHEMA)
-        marker.coalesce(1).write.mode("overwrite").json(self._commit_path(run, batch))
-
-    def _committed_batches(self, exclude_before_base: bool = True) -> list[tuple[str, int]]:
-        rows = self.commits().select("run", "batch").collect()
-        batches = {(r["run"], r["batch"]) for r in rows}
-        if exclude_before_base:
-            batches -= self._folded_batches()
-        return sorted(batches)
+    def _committed_batches(self, exclude_folded: bool = True) -> list[BatchRef]:
+        rows = self.commits().select("run", "batch", "attempt").collect()
+        refs = {BatchRef(r["run"], r["batch"], r["attempt"]) for r in rows}
+        if exclude_folded:
+            folded = self._folded_batches()
+            refs = {r for r in refs if (r.run, r.batch) not in folded}
+        return sorted(refs)
 
     # Base and compaction ------------------------------------------------------------
 
     def _base_version(self) -> str | None:
         try:
-            row = self.spark.read.json(f"{self.root}/_base").select("version").first()
+            markers = self.spark.read.schema(BASE_SCHEMA).option("recursiveFileLookup", "true").json(
+                f"{self.root}/_base"
+            )
+            row = markers.orderBy(F.col("created_at").desc(), F.col("version").desc()).first()
         except AnalysisException:
             return None
         return None if row is None else row["version"]
@@ -139,10 +170,7 @@ class BatchStore:
         version = self._base_version()
         if version is None:
             return set()
-        try:
-            rows = self.spark.read.parquet(f"{self.root}/base/{version}/_folded").collect()
-        except AnalysisException:
-            return set()
+        rows = self.spark.read.parquet(f"{self.root}/base/{version}/_folded").collect()
         return {(r["run"], r["batch"]) for r in rows}
 
     def is_initialized(self) -> bool:
@@ -160,44 +188,51 @@ class BatchStore:
             df = tables.get(name)
             if df is None:
                 df = self._empty(name)
-            df.select(*spec.columns).write.mode("overwrite").parquet(f"{self.root}/base/{version}/{name}")
-        fold_schema = "run string, batch long"
-        self.spark.createDataFrame(folded, fold_schema).coalesce(1).write.mode("overwrite").parquet(
+            df.select(*spec.columns).write.mode("errorifexists").parquet(f"{self.root}/base/{version}/{name}")
+        self.spark.createDataFrame(folded, "run string, batch long").coalesce(1).write.mode("errorifexists").parquet(
             f"{self.root}/base/{version}/_folded"
         )
-        marker = self.spark.createDataFrame([(version,)], "version string")
-        marker.coalesce(1).write.mode("overwrite").json(f"{self.root}/_base")
+        marker = self.spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("created_at"))
+        marker.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_base/version={version}")
 
     def compact(self) -> None:
         """Fold every committed batch into a new base version; nothing is deleted."""
-        folded = sorted(self._folded_batches() | set(self._committed_batches(exclude_before_base=False)))
+        folded = sorted(self._folded_batches() | {(r.run, r.batch) for r in self._committed_batches(False)})
         # Tables may include batches committed after `folded` was listed; applying such a
-        # batch again later is harmless, since the latest row per key wins either way.
-        self._publish_base({name: self.table(name) for name in self.tables}, folded)
+        # batch again later is harmless for "latest" tables. Sum tables must not count a
+        # batch twice, so they are folded from exactly the listed batches.
+        tables = {}
+        for name, spec in self.tables.items():
+            listed = [r for r in self._committed_batches(False) if (r.run, r.batch) in set(folded)]
+            tables[name] = self.table(name, only=listed) if spec.combine == "sum" else self.table(name)
+        self._publish_base(tables, folded)
 
     # Reading ------------------------------------------------------------------------
 
     def _empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], self.tables[name].ddl)
 
-    def changes(self, name: str, extra: list[tuple[str, int]] = ()) -> DataFrame | None:
+    def changes(self, name: str, extra: list[BatchRef] = (), only: list[BatchRef] | None = None) -> DataFrame | None:
         """The union of the committed batches of one table (plus `extra` batches)."""
-        batches = sorted(set(self._committed_batches()) | set(extra))
-        if not batches:
+        refs = self._committed_batches() if only is None else [
+            r for r in only if (r.run, r.batch) not in self._folded_batches()
+        ]
+        refs = sorted(set(refs) | set(extra))
+        if not refs:
             return None
-        paths = [self.batch_path(name, run, batch) for run, batch in batches]
+        paths = [self.batch_path(name, r) for r in refs]
         return self.spark.read.schema(self.tables[name].ddl).parquet(*paths)
 
-    def table(self, name: str, extra: list[tuple[str, int]] = ()) -> DataFrame:
-        """The current state of one table: base plus committed batches, latest per key."""
+    def table(self, name: str, extra: list[BatchRef] = (), only: list[BatchRef] | None = None) -> DataFrame:
+        """The current state of one table: base plus committed batches, combined per key."""
         spec = self.tables[name]
         version = self._base_version()
         base = (
-            self.spark.read.schema(self.tables[name].ddl).parquet(f"{self.root}/base/{version}/{name}")
+            self.spark.read.schema(spec.ddl).parquet(f"{self.root}/base/{version}/{name}")
             if version
             else self._empty(name)
         )
-        delta = self.changes(name, extra)
+        delta = self.changes(name, extra, only)
         if delta is None:
             return base.select(*spec.columns)
         union = base.select(*spec.columns).unionByName(delta.select(*spec.columns))
@@ -205,9 +240,9 @@ class BatchStore:
             return union.groupBy(*spec.keys).agg(*[F.sum(m).alias(m) for m in spec.measures]).select(*spec.columns)
         return latest_by_key(union, spec.keys, spec.order_by).select(*spec.columns)
 
-    def max_event_time(self, before: tuple[str, int] | None = None):
-        """Greatest event time recorded by committed batches (of other batches than `before`)."""
+    def max_event_time(self, before: BatchRef | None = None):
+        """Greatest event time recorded by committed batches other than `before`'s batch."""
         commits = self.commits()
         if before is not None:
-            commits = commits.where(~((F.col("run") == before[0]) & (F.col("batch") == before[1])))
+            commits = commits.where(~((F.col("run") == before.run) & (F.col("batch") == before.batch)))
         return commits.agg(F.max("max_event_time").alias("t")).first()["t"]

@@ -101,7 +101,7 @@ def test_restart_after_a_stop_between_table_writes(spark, small, scratch, expect
         first.awaitTermination()
     # The half-written batch is not visible: orders and customers show the same batches.
     from ordertide.streaming.ingest import order_store
-    assert [b for _, b in order_store(spark, store)._committed_batches()] == [0]
+    assert [r.batch for r in order_store(spark, store)._committed_batches()] == [0]
     start(None).awaitTermination()
     start(None).awaitTermination()
     for name, want in expected.items():
