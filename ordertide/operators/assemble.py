@@ -79,8 +79,9 @@ def encode_orders(events: DataFrame) -> DataFrame:
     return events.select("order_id", F.to_json(F.struct(*events.columns)).cast("binary").alias("value"))
 
 
-def write_messages(messages: DataFrame, path: str | None = None, kafka_servers: str | None = None, topic: str = "orders") -> None:
-    """Publish messages: to a Kafka topic (keyed by order_id) or to a Parquet folder."""
+def publish_orders(messages: DataFrame, path: str | None = None, kafka_servers: str | None = None, topic: str = "orders") -> None:
+    """Publish (order_id, value) messages: to a Kafka topic keyed by order_id, or to a new
+    Parquet folder (which must not exist yet)."""
     if kafka_servers is not None:
         (
             messages.select(F.col("order_id").cast("binary").alias("key"), "value")

@@ -112,6 +112,11 @@ def rejected_records(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
+def split_rejects(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted events, rejected records with their reason)."""
+    return accepted_events(classified), rejected_records(classified)
+
+
 def parse_orders(classified: DataFrame) -> DataFrame:
     """Records that are JSON objects, as typed nested events (copies not removed)."""
     return classified.where(F.col("reason").isNull() | (F.col("reason") != MALFORMED)).select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.operators.assemble import assemble_orders, encode_orders, write_messages
+from ordertide.operators.assemble import assemble_orders, encode_orders, publish_orders
 from ordertide.session import new_work_dir, use_utc
 from ordertide.sources import tables
 
@@ -21,5 +21,5 @@ def order_messages_from_tables(spark: SparkSession, root: str) -> DataFrame:
 def publish_order_messages(spark: SparkSession, root: str) -> DataFrame:
     """Write one message per order to a folder and return what was written."""
     path = new_work_dir(spark, "published-orders")
-    write_messages(order_messages_from_tables(spark, root), path=path)
+    publish_orders(order_messages_from_tables(spark, root), path=path)
     return spark.read.parquet(path)

@@ -47,3 +47,14 @@ def read_file_stream(
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def read_order_stream(spark: SparkSession, format: str = "kafka", **options) -> DataFrame:
+    """The order message stream from Kafka (`format="kafka"`, options as in
+    `read_kafka_stream`) or from landed files (`format="files"`, options as in
+    `read_file_stream`)."""
+    if format == "kafka":
+        return read_kafka_stream(spark, **options)
+    if format == "files":
+        return read_file_stream(spark, **options)
+    raise ValueError("format must be 'kafka' or 'files'")
