@@ -1,8 +1,9 @@
 """Live metrics maintained from per-batch deltas instead of full recomputation.
 
-For each micro-batch, the keys it changes are looked up in the committed current table
-(a semi-join on the batch's keys, which Catalyst pushes below the latest-by-key window,
-so the stored table is scanned but never shuffled). Each changed key then contributes
+For each micro-batch, the keys it changes are looked up in the committed current table:
+every stored version is semi-joined with the batch's keys before the latest row per key
+is chosen, so the stored table is scanned with a broadcast key filter but never
+shuffled. Each changed key then contributes
 its new row's measures with sign +1 and its previous row's with sign −1; summed per
 metric group, these deltas are written as a batch table of the store and committed with
 the batch. A metric is the sum of its deltas. An order that moves to another hour or
@@ -112,7 +113,7 @@ def batch_delta(store: BatchStore, inc: Increment, changes: DataFrame) -> DataFr
     """The change of one metric caused by one batch's changes to its source table."""
     spec = store.tables[inc.source]
     keys = changes.select(*spec.keys).distinct()
-    previous = store.table(inc.source).join(keys, spec.keys, "left_semi")
+    previous = store.table(inc.source, keys=keys)
     current = latest_by_key(previous.unionByName(changes.select(*spec.columns)), spec.keys, spec.order_by)
     both = contributions(current, inc, 1).unionByName(contributions(previous, inc, -1))
     return both.groupBy(*inc.groups).agg(*[F.sum(n).cast(_type(inc, n)).alias(n) for n in inc.measures])

@@ -223,8 +223,19 @@ class BatchStore:
         paths = [self.batch_path(name, r) for r in refs]
         return self.spark.read.schema(self.tables[name].ddl).parquet(*paths)
 
-    def table(self, name: str, extra: list[BatchRef] = (), only: list[BatchRef] | None = None) -> DataFrame:
-        """The current state of one table: base plus committed batches, combined per key."""
+    def table(
+        self,
+        name: str,
+        extra: list[BatchRef] = (),
+        only: list[BatchRef] | None = None,
+        keys: DataFrame | None = None,
+    ) -> DataFrame:
+        """The current state of one table: base plus committed batches, combined per key.
+
+        keys: restrict to these keys. The restriction is applied to every stored version
+        before they are combined, so a small key set is a broadcast filter on the scans and
+        the table itself is never shuffled.
+        """
         spec = self.tables[name]
         version = self._base_version()
         base = (
@@ -233,6 +244,9 @@ class BatchStore:
             else self._empty(name)
         )
         delta = self.changes(name, extra, only)
+        if keys is not None:
+            base = base.join(keys, spec.keys, "left_semi")
+            delta = None if delta is None else delta.join(keys, spec.keys, "left_semi")
         if delta is None:
             return base.select(*spec.columns)
         union = base.select(*spec.columns).unionByName(delta.select(*spec.columns))
