@@ -67,13 +67,17 @@ def approx_order_latency_quantiles(accepted: DataFrame) -> DataFrame:
 def _frequency_summaries(counters: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
+        seen = 0
         for batch in batches:
+            seen += len(batch)
             counts = batch["product_id"].value_counts()
             summary = summary.add(counts, fill_value=0).astype("int64")
             if len(summary) > counters:
                 cut = summary.nlargest(counters + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"product_id": summary.index.astype(str), "n": summary.values.astype("int64")})
+        # One extra row (product_id null) carries the number of lines the partition read.
+        products = [*summary.index.astype(str), None]
+        yield pd.DataFrame({"product_id": products, "n": [*summary.values.astype("int64"), seen]})
 
     return summarise
 
@@ -83,11 +87,16 @@ def approx_top_products(items: DataFrame, min_share: float = 0.01, counters: int
 
     With the default 2000 counters each estimate is at most 0.05% of the lines below
     its true count, so every product at or above `min_share` is kept (within 5% at the
-    1% threshold) and none under three quarters of it.
+    1% threshold) and none under three quarters of it. The summaries (at most `counters`
+    rows per partition) are checkpointed, so the lines are read once; the line total
+    comes from the same summaries.
     """
     products = items.where(F.col("product_id").isNotNull()).select("product_id")
-    total = products.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    summaries = products.mapInPandas(_frequency_summaries(counters), "product_id string, n long")
-    estimates = summaries.groupBy("product_id").agg(F.sum("n").cast("double").alias("line_count_estimate"))
+    summaries = products.mapInPandas(_frequency_summaries(counters), "product_id string, n long").checkpoint()
+    total = summaries.where(F.col("product_id").isNull()).agg(F.sum("n").alias("n")).first()["n"] or 0
+    estimates = (
+        summaries.where(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.sum("n").cast("double").alias("line_count_estimate"))
+    )
     return estimates.where(F.col("line_count_estimate") >= F.lit(0.75 * min_share * total))
-

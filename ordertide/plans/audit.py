@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordertide.operators import approx, audit
 from ordertide.operators.parse import one_per_record
 from ordertide.plans.current import current_tables, load_current, load_sources
+from ordertide.session import checkpoint_root
 
 
 def reject_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -67,6 +68,7 @@ def approx_order_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
     return approx.approx_top_products(load_current(spark, root).items)
 
 
