@@ -197,14 +197,11 @@ class BatchStore:
 
     def compact(self) -> None:
         """Fold every committed batch into a new base version; nothing is deleted."""
-        folded = sorted(self._folded_batches() | {(r.run, r.batch) for r in self._committed_batches(False)})
-        # Tables may include batches committed after `folded` was listed; applying such a
-        # batch again later is harmless for "latest" tables. Sum tables must not count a
-        # batch twice, so they are folded from exactly the listed batches.
-        tables = {}
-        for name, spec in self.tables.items():
-            listed = [r for r in self._committed_batches(False) if (r.run, r.batch) in set(folded)]
-            tables[name] = self.table(name, only=listed) if spec.combine == "sum" else self.table(name)
+        committed = self._committed_batches(False)
+        folded = sorted(self._folded_batches() | {(r.run, r.batch) for r in committed})
+        # Every table folds exactly the batches listed here, so a batch committed while
+        # compacting stays outside the new base and is applied on top of it.
+        tables = {name: self.table(name, only=committed) for name in self.tables}
         self._publish_base(tables, folded)
 
     # Reading ------------------------------------------------------------------------
@@ -214,9 +211,11 @@ class BatchStore:
 
     def changes(self, name: str, extra: list[BatchRef] = (), only: list[BatchRef] | None = None) -> DataFrame | None:
         """The union of the committed batches of one table (plus `extra` batches)."""
-        refs = self._committed_batches() if only is None else [
-            r for r in only if (r.run, r.batch) not in self._folded_batches()
-        ]
+        if only is None:
+            refs = self._committed_batches()
+        else:
+            folded = self._folded_batches()
+            refs = [r for r in only if (r.run, r.batch) not in folded]
         refs = sorted(set(refs) | set(extra))
         if not refs:
             return None
