@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions import is_json_object, seconds_between, top_level_fields
 from ordertide.operators.merge import customer_candidates, order_candidates
-from ordertide.operators.sequence import hour_bucket, next_row, previous_row, row_number_within
+from ordertide.operators.sequence import time_bucket, next_row, previous_row, row_number_within
 from ordertide.schemas import (
     ARRIVAL_ORDER,
     CUSTOMER_ATTRIBUTES,
@@ -122,7 +122,7 @@ def drop_redeliveries(messages: DataFrame, window_seconds: int = 3600) -> DataFr
     """
     records = messages.dropDuplicates(RECORD_KEY).select(*RECORD_KEY, "kafka_ts", "value")
     with_prev = previous_row(
-        records.where(F.col("value").isNotNull()), ["value"], ARRIVAL_ORDER, ["kafka_ts"], hour_bucket("kafka_ts")
+        records.where(F.col("value").isNotNull()), ["value"], ARRIVAL_ORDER, ["kafka_ts"], time_bucket("kafka_ts")
     )
     gap = seconds_between(F.col("kafka_ts"), F.col("previous")["kafka_ts"])
     kept = with_prev.where(F.col("previous").isNull() | (gap > F.lit(float(window_seconds))))
@@ -191,7 +191,7 @@ def customer_attribute_history(shop_customers: DataFrame, accepted: DataFrame) -
     candidate (two nulls are equal); valid_to is the next version's valid_from.
     """
     candidates = _customer_versions_candidates(shop_customers, accepted)
-    bucket = hour_bucket("src_ts")
+    bucket = time_bucket("src_ts")
     with_prev = previous_row(candidates, ["customer_id"], POSITION_COLUMNS, CUSTOMER_ATTRIBUTES, bucket)
     prev = F.col("previous")
     same = F.lit(True)
@@ -213,7 +213,7 @@ def customer_attribute_history(shop_customers: DataFrame, accepted: DataFrame) -
 def order_status_transitions(shop_orders: DataFrame, accepted: DataFrame) -> DataFrame:
     """Status changes between consecutive versions of each order, counted per pair."""
     candidates = _order_versions_candidates(shop_orders, accepted).select("order_id", "status", *POSITION_COLUMNS)
-    with_prev = previous_row(candidates, ["order_id"], POSITION_COLUMNS, ["status"], hour_bucket("src_ts"))
+    with_prev = previous_row(candidates, ["order_id"], POSITION_COLUMNS, ["status"], time_bucket("src_ts"))
     prev_status = F.col("previous")["status"]
     changes = with_prev.where(F.col("previous").isNotNull() & ~F.col("status").eqNullSafe(prev_status))
     return changes.groupBy(prev_status.alias("from_status"), F.col("status").alias("to_status")).agg(

@@ -14,9 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def hour_bucket(ts: str) -> Column:
-    """The default bucket: the UTC hour of the leading order column."""
-    return F.date_trunc("hour", F.col(ts))
+def time_bucket(ts: str, unit: str = "minute") -> Column:
+    """The default bucket: the leading order column truncated to `unit` (UTC).
+
+    A minute keeps each (key, bucket) window small even when one key holds a large share
+    of all rows; the key-level window then sees at most one row per active minute.
+    """
+    return F.date_trunc(unit, F.col(ts))
 
 
 def _bucketed(df: DataFrame, bucket: Column) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ordertide.operators.sequence import hour_bucket, next_row, previous_row, row_number_within
+from ordertide.operators.sequence import time_bucket, next_row, previous_row, row_number_within
 
 
 def _data(spark):
@@ -28,8 +28,8 @@ def test_previous_and_next_match_lag_and_lead(spark):
     w = Window.partitionBy("key").orderBy(*ORDER)
     expected = df.select("key", "off", F.lag("v").over(w).alias("p"), F.lead("off").over(w).alias("n"),
                          F.lag("off").over(w).isNotNull().alias("has_p"))
-    got = next_row(previous_row(df, ["key"], ORDER, ["v", "off"], hour_bucket("ts")), ["key"], ORDER, ["off"],
-                   hour_bucket("ts"))
+    got = next_row(previous_row(df, ["key"], ORDER, ["v", "off"], time_bucket("ts")), ["key"], ORDER, ["off"],
+                   time_bucket("ts"))
     got = got.select("key", "off", F.col("previous")["v"].alias("p"), F.col("next")["off"].alias("n"),
                      F.col("previous").isNotNull().alias("has_p"))
     assert sorted(got.collect()) == sorted(expected.collect())
@@ -38,5 +38,5 @@ def test_previous_and_next_match_lag_and_lead(spark):
 def test_row_number_matches_window(spark):
     df = _data(spark)
     expected = df.select("key", "off", F.row_number().over(Window.partitionBy("key").orderBy(*ORDER)).alias("rn"))
-    got = row_number_within(df, ["key"], ORDER, hour_bucket("ts"), "rn").select("key", "off", "rn")
+    got = row_number_within(df, ["key"], ORDER, time_bucket("ts"), "rn").select("key", "off", "rn")
     assert sorted(got.collect()) == sorted(expected.collect())
