@@ -40,3 +40,9 @@ def test_metric_scans_read_only_needed_columns(spark, small, capsys):
     text = plan_text(dashboard.revenue_by_category(spark, small), capsys)
     items_schema = [line for line in text.splitlines() if "ReadSchema" in line and "line_total" in line]
     assert items_schema and all("product_name" not in line for line in items_schema)
+
+
+def test_latest_by_key_limits_each_key_before_the_shuffle(spark, small, capsys):
+    text = plan_text(dashboard.orders_by_channel(spark, small), capsys)
+    assert "WindowGroupLimit" in text
+    assert "row_number(), 1, Partial" in text
