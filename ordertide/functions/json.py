@@ -17,12 +17,18 @@ def top_level_fields(text: Column) -> Column:
     return F.json_object_keys(text)
 
 
+# JSON whitespace: space, tab, line feed, carriage return.
+JSON_WHITESPACE = " \t\n\r"
+
+
+def ends_an_object(text: Column) -> Column:
+    """True when the last character other than JSON whitespace is '}'."""
+    return F.rtrim(text, F.lit(JSON_WHITESPACE)).endswith("}")
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is exactly one complete JSON object; false otherwise, never null.
 
     Text after the closing brace (which the key scan stops before) also disqualifies it.
     """
-    return F.coalesce(
-        top_level_fields(text).isNotNull() & F.rtrim(text).endswith("}"),
-        F.lit(False),
-    )
+    return F.coalesce(top_level_fields(text).isNotNull() & ends_an_object(text), F.lit(False))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordertide.functions import event_time, is_json_object
+from ordertide.functions.json import ends_an_object
 from ordertide.schemas import (
     EVENT_SCHEMA,
     FLAT_LINE_COLUMNS,
@@ -75,7 +76,7 @@ def classify_messages(raw: DataFrame) -> DataFrame:
     # object with a mistyped field from broken text.
     is_object = (
         F.when(event.isNull(), F.lit(False))
-        .when(event[_CORRUPT].isNull(), F.coalesce(F.rtrim(text).endswith("}"), F.lit(False)))
+        .when(event[_CORRUPT].isNull(), F.coalesce(ends_an_object(text), F.lit(False)))
         .otherwise(is_json_object(text))
     )
     parsed = parsed.withColumn("_is_object", is_object)

@@ -130,3 +130,12 @@ def test_price_vs_quantity(tables):
     points = metrics.price_vs_quantity(tables.items)
     assert points.count() == 7
     assert points.agg(F.max("line_count")).first()[0] == 1
+
+
+def test_objects_with_surrounding_whitespace_are_objects(spark):
+    # Made-up texts: one object framed by JSON whitespace, one truncated, one with a tail.
+    good = b'\n {"order_id": "ORD-1", "customer": {"customer_id": "C-1"}, "items": [{"product_id": "P-1"}]}\r\n\t'
+    texts = [good, good[:-12], good.strip() + b" x"]
+    rows = [(0, i, dt.datetime(2026, 3, 1), t) for i, t in enumerate(texts)]
+    got = classify_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA)).select("kafka_offset", "reason").collect()
+    assert {r["kafka_offset"]: r["reason"] for r in got} == {0: None, 1: "malformed", 2: "malformed"}
