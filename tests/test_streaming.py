@@ -156,3 +156,27 @@ def test_late_event_counts_match_a_brute_force_replay(spark, small, scratch):
             top = batch["created_at"].max().to_pydatetime()
             seen = top if seen is None else max(seen, top)
     assert got == want
+
+
+def test_dashboard_refresh_tiles_equal_batch_metrics(spark, small, scratch):
+    from ordertide.operators import metrics
+
+    landing = land(spark, small, f"{scratch}/landing", 2)
+    store = f"{scratch}/store"
+    countries = tables.read_countries(spark, small)
+    refresher = live.metric_refresher(live.dashboard_metrics(as_of="2026-04-15"), countries=countries)
+    start_order_ingest(read_file_stream(spark, landing, 1), store, starting_tables=starting(spark, small),
+                       trigger={"availableNow": True}, refresh=refresher).awaitTermination()
+    current = current_tables(load_sources(spark, small))
+    expected = {
+        "orders_per_hour": metrics.orders_per_hour(current.orders),
+        "revenue_by_category": metrics.revenue_by_category(current.items),
+        "average_order_value": metrics.average_order_value_day(current.orders, "2026-04-15"),
+        "returning_customer_rate": metrics.returning_customer_rate(current.orders),
+        "orders_by_payment_method": metrics.orders_by_payment_method(current.orders),
+        "orders_by_channel": metrics.orders_by_channel(current.orders),
+        "orders_by_country": metrics.orders_by_country(current.orders, current.customers, countries),
+        "price_vs_quantity": metrics.price_vs_quantity(current.items),
+    }
+    for name, want in expected.items():
+        assert rows(live.read_live_metric(spark, store, name)) == rows(want), name
