@@ -4,7 +4,7 @@ Lines are priced in exact decimal (unit_price × quantity, rounded half-up to ce
 line) and totalled from the unrounded products, rounded once. Each order's lines are
 gathered into an array ordered by item_pos; an order has at most a few hundred lines,
 so the array is bounded by the order, not by the data. Customers are attached by a left
-join on customer_id (adaptive execution splits a customer with very many orders).
+join on customer_id; customers with very many orders are joined by broadcast.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions import half_up_cents, iso_timestamp
 from ordertide.functions.money import CENTS, EXACT
+from ordertide.operators.joins import join_dimension
 
 CURRENCY = "EUR"
 
@@ -58,7 +59,7 @@ def assemble_orders(orders: DataFrame, customers: DataFrame, items: DataFrame) -
     """One nested event per order row, with customer, ordered items and total."""
     nested = nest_items(price_lines(items))
     header = orders.select("order_id", "customer_id", "created_at", "currency", "status", "channel", "payment_method")
-    joined = header.join(nested, "order_id", "left").join(nest_customer(customers), "customer_id", "left")
+    joined = join_dimension(header.join(nested, "order_id", "left"), nest_customer(customers), "customer_id", "left")
     has_lines = F.col("items").isNotNull()
     empty_items = F.array().cast(nested.schema["items"].dataType)
     return joined.select(

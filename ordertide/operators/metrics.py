@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.money import CENTS, EXACT, cents, cents_sum, half_up_cents
+from ordertide.operators.joins import join_dimension
 
 CANCELLED = "cancelled"
 DEFAULT_STATUSES = ("placed", "paid")
@@ -195,10 +196,11 @@ def first_order_cohorts(orders: DataFrame) -> DataFrame:
 def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each current order with its customer's current attributes (null when none).
 
-    Row-level join on customer_id; a hot customer is split by adaptive skew-join handling.
+    Row-level join on customer_id; customers with very many orders are joined by
+    broadcast (see `joins.join_dimension`).
     """
     attrs = customers.select("customer_id", "country", "segment", "device", "age")
-    return orders.join(attrs, "customer_id", "left").select(
+    return join_dimension(orders, attrs, "customer_id", "left").select(
         "order_id",
         "customer_id",
         "created_at",
@@ -415,7 +417,10 @@ def basket_product_pairs(items: DataFrame, min_orders: int = 2) -> DataFrame:
 
 
 def attach_catalog(items: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every current line with the catalog's name, category and list price (null if none)."""
+    """Every current line with the catalog's name, category and list price (null if none).
+
+    Best-selling products are joined by broadcast (see `joins.join_dimension`).
+    """
     cat = catalog.select(
         "product_id",
         F.col("product_name").alias("catalog_name"),
@@ -423,7 +428,7 @@ def attach_catalog(items: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("unit_price").alias("catalog_price"),
         F.lit(True).alias("_matched"),
     )
-    return items.join(cat, "product_id", "left").select(
+    return join_dimension(items, cat, "product_id", "left").select(
         "order_id",
         "product_id",
         "quantity",

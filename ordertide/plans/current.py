@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.operators import merge
 from ordertide.operators.parse import accepted_events, balance_partitions, classify_messages
-from ordertide.session import use_utc
+from ordertide.session import new_work_dir, use_utc
 from ordertide.sources import tables
 
 
@@ -84,3 +84,14 @@ def current_tables(
 def load_current(spark: SparkSession, root: str, **options) -> CurrentTables:
     """Shortcut: read a table folder and build its current tables."""
     return current_tables(load_sources(spark, root), **options)
+
+
+def written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write `df` as a table in the shared checkpoint folder and read it back.
+
+    Used where a job reads the same derived table several times (as the hot-key split
+    of a join does), so it is computed once and its lineage is cut.
+    """
+    path = new_work_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

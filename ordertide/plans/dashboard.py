@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.operators import metrics
-from ordertide.plans.current import load_current
+from ordertide.plans.current import load_current, written
 from ordertide.sources import tables
 
 # Parameters of the dashboard tiles as the jobs run them by default.
@@ -124,7 +124,7 @@ def age_band_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def orders_with_customers(spark: SparkSession, root: str) -> DataFrame:
     current = load_current(spark, root)
-    return metrics.orders_with_customers(current.orders, current.customers)
+    return metrics.orders_with_customers(written(spark, current.orders, "orders"), current.customers)
 
 
 def customer_lifetime_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -166,7 +166,8 @@ def basket_product_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attach_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.attach_catalog(load_current(spark, root).items, tables.read_catalog(spark, root))
+    items = written(spark, load_current(spark, root).items, "order-items")
+    return metrics.attach_catalog(items, tables.read_catalog(spark, root))
 
 
 def catalog_price_drift(spark: SparkSession, root: str) -> DataFrame:

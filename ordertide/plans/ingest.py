@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.operators import merge, parse
-from ordertide.plans.current import current_tables, load_sources
+from ordertide.plans.current import current_tables, load_sources, written
 from ordertide.schemas import CUSTOMER_COLUMNS, ITEM_COLUMNS, ORDER_COLUMNS
 from ordertide.session import checkpoint_root, new_work_dir
 from ordertide.sources.snapshots import read_snapshot_table, write_snapshot_set
@@ -21,12 +21,6 @@ from ordertide.sources.snapshots import read_snapshot_table, write_snapshot_set
 DEFAULT_AS_OF = "2026-04-01 00:00:00"
 
 
-def _written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
-    path = new_work_dir(spark, purpose)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def parse_order_messages(spark: SparkSession, root: str) -> DataFrame:
     """Typed nested events, one per record that is a JSON object."""
     sources = load_sources(spark, root)
@@ -49,19 +43,19 @@ def flatten_order_lines(spark: SparkSession, root: str) -> DataFrame:
 def merge_orders_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The current orders table after every accepted event; written, then returned."""
     orders = current_tables(load_sources(spark, root)).orders
-    return _written(spark, orders.select(*ORDER_COLUMNS), "orders")
+    return written(spark, orders.select(*ORDER_COLUMNS), "orders")
 
 
 def merge_customers_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The current customers table after every accepted event; written, then returned."""
     customers = current_tables(load_sources(spark, root)).customers
-    return _written(spark, customers.select(*CUSTOMER_COLUMNS), "customers")
+    return written(spark, customers.select(*CUSTOMER_COLUMNS), "customers")
 
 
 def merge_order_items_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The current order lines after every accepted event; written, then returned."""
     items = current_tables(load_sources(spark, root)).items
-    return _written(spark, items.select(*ITEM_COLUMNS), "order_items")
+    return written(spark, items.select(*ITEM_COLUMNS), "order_items")
 
 
 def merge_order_items_replace_stale(spark: SparkSession, root: str) -> DataFrame:
