@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordertide.operators import merge
 from ordertide.operators.parse import accepted_events, balance_partitions, classify_messages
@@ -44,7 +45,8 @@ def load_sources(spark: SparkSession, root: str, *, empty_start: bool = False) -
     orders = tables.read_orders(spark, root)
     items = tables.read_items(spark, root)
     if empty_start:
-        customers, orders, items = customers.limit(0), orders.limit(0), items.limit(0)
+        nothing = F.lit(False)
+        customers, orders, items = customers.where(nothing), orders.where(nothing), items.where(nothing)
     messages = balance_partitions(tables.read_messages(spark, root), spark.sparkContext.defaultParallelism)
     return OrderSources(messages, customers, orders, items)
 

@@ -48,7 +48,8 @@ class LateEventCounter:
             seen = self.store.max_event_time(before=ref)
             hour = F.date_trunc("hour", "created_at")
             if seen is None:
-                late = events.limit(0)
+                # The first batch has no watermark yet, so nothing in it is late.
+                late = events.where(F.lit(False))
             else:
                 watermark = F.lit(seen - self.delay).cast("timestamp")
                 late = events.where(hour + F.expr("INTERVAL 1 HOUR") <= watermark)
