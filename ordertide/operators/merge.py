@@ -159,6 +159,24 @@ def item_candidates(events: DataFrame, duplicate_lines: str = "last") -> DataFra
     )
 
 
+# Deduplication within a batch ------------------------------------------------------------
+
+
+def dedupe_customers(events: DataFrame) -> DataFrame:
+    """One customer row per customer_id among a batch's events: the latest arrival."""
+    return latest_by_key(customer_candidates(events), CUSTOMER_KEY, POSITION_COLUMNS)
+
+
+def dedupe_orders(events: DataFrame) -> DataFrame:
+    """One order row per order_id among a batch's events (undoes the line explode)."""
+    return latest_by_key(order_candidates(events), ORDER_KEY, POSITION_COLUMNS)
+
+
+def dedupe_items(events: DataFrame, duplicate_lines: str = "last") -> DataFrame:
+    """One line per (order_id, product_id) among a batch's events."""
+    return latest_by_key(item_candidates(events, duplicate_lines), ITEM_KEY, POSITION_COLUMNS)
+
+
 # Upserts --------------------------------------------------------------------------------
 
 

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordertide.operators.merge import customer_candidates, item_candidates, latest_by_key, order_candidates
+from ordertide.operators.merge import dedupe_customers, dedupe_items, dedupe_orders
 from ordertide.operators.parse import accepted_events, classify_messages, one_per_record, rejected_records
-from ordertide.schemas import CUSTOMER_KEY, ITEM_KEY, ORDER_KEY, POSITION_COLUMNS, RECORD_KEY
+from ordertide.schemas import RECORD_KEY
 from ordertide.session import use_utc
 from ordertide.streaming.increments import (
     INCREMENTS,
@@ -72,9 +72,9 @@ def batch_changes(classified: DataFrame) -> dict[str, DataFrame]:
     """One micro-batch's changes to every stored table, latest per key within the batch."""
     accepted = accepted_events(classified)
     return {
-        "customers": latest_by_key(customer_candidates(accepted), CUSTOMER_KEY, POSITION_COLUMNS),
-        "orders": latest_by_key(order_candidates(accepted), ORDER_KEY, POSITION_COLUMNS),
-        "order_items": latest_by_key(item_candidates(accepted), ITEM_KEY, POSITION_COLUMNS),
+        "customers": dedupe_customers(accepted),
+        "orders": dedupe_orders(accepted),
+        "order_items": dedupe_items(accepted),
         "rejects": one_per_record(rejected_records(classified)),
         ARRIVALS: classified.select(*RECORD_KEY, "kafka_ts", F.col("reason").isNotNull().alias("rejected")).distinct(),
     }
