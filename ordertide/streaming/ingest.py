@@ -183,6 +183,24 @@ def start_order_ingest(
     return writer.start()
 
 
+def write_order_tables(batch: DataFrame, batch_id: int, store_root: str, run: str) -> None:
+    """Apply one batch of raw messages to an initialized order store, outside a stream.
+
+    For callers with their own `foreachBatch`: `run` names the source of batch ids (for
+    a streaming query, its checkpoint's query id), so two sources never share a batch.
+    """
+    store = order_store(batch.sparkSession, store_root)
+    job = OrderIngest(store)
+    job._run = run
+    job(batch, batch_id)
+
+
+def read_order_tables(spark: SparkSession, store_root: str) -> dict[str, DataFrame]:
+    """The current customers, orders, order_items and rejects of an order store."""
+    store = order_store(spark, store_root)
+    return {name: store.table(name) for name in ("customers", "orders", "order_items", "rejects")}
+
+
 def read_current(spark: SparkSession, store_root: str, name: str) -> DataFrame:
     """One current table of an order store: customers, orders, order_items or rejects."""
     return order_store(spark, store_root).table(name)

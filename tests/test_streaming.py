@@ -180,3 +180,18 @@ def test_dashboard_refresh_tiles_equal_batch_metrics(spark, small, scratch):
     }
     for name, want in expected.items():
         assert rows(live.read_live_metric(spark, store, name)) == rows(want), name
+
+
+def test_batches_applied_outside_a_stream_equal_batch_tables(spark, small, scratch, expected):
+    from ordertide.streaming.ingest import order_store, read_order_tables, write_order_tables
+
+    store_root = f"{scratch}/store"
+    order_store(spark, store_root).initialize(starting(spark, small))
+    messages = tables.read_messages(spark, small)
+    middle = messages.select(F.unix_micros("kafka_ts").cast("double").alias("t")).approxQuantile("t", [0.5], 0.0)[0]
+    later = F.unix_micros("kafka_ts").cast("double") > F.lit(middle)
+    write_order_tables(messages.where(later), 0, store_root, "manual")
+    write_order_tables(messages.where(~later), 1, store_root, "manual")
+    current = read_order_tables(spark, store_root)
+    for name, want in expected.items():
+        assert rows(current[name]) == want, name
