@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions import is_json_object, seconds_between, top_level_fields
 from ordertide.operators.merge import customer_candidates, order_candidates
-from ordertide.operators.sequence import time_bucket, next_row, previous_row, row_number_within
+from ordertide.operators.sequence import number_and_next, previous_row, time_bucket
 from ordertide.schemas import (
     ARRIVAL_ORDER,
     CUSTOMER_ATTRIBUTES,
@@ -198,8 +198,7 @@ def customer_attribute_history(shop_customers: DataFrame, accepted: DataFrame) -
     for a in CUSTOMER_ATTRIBUTES:
         same = same & F.col(a).eqNullSafe(prev[a])
     versions = with_prev.where(prev.isNull() | ~same).drop("previous")
-    numbered = row_number_within(versions, ["customer_id"], POSITION_COLUMNS, bucket, "version")
-    with_next = next_row(numbered, ["customer_id"], POSITION_COLUMNS, ["src_ts"], bucket)
+    with_next = number_and_next(versions, ["customer_id"], POSITION_COLUMNS, ["src_ts"], bucket, "version")
     return with_next.select(
         "customer_id",
         "version",

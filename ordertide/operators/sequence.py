@@ -81,3 +81,46 @@ def row_number_within(
         .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
         .drop("_local", "_offset", "_bucket")
     )
+
+
+def number_and_next(
+    df: DataFrame,
+    keys: list[str],
+    order_by: list[str],
+    values: list[str],
+    bucket: Column,
+    number: str = "row_number",
+    name: str = "next",
+) -> DataFrame:
+    """`row_number_within` and `next_row` in one pass over the rows.
+
+    One window within (key, bucket), one aggregate per bucket (its size and first row),
+    one key-level window over those summaries, and one join.
+    """
+    row = F.struct(*[F.col(v) for v in values])
+    order = F.struct(*[F.col(c) for c in order_by])
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order_by)
+    last_first = Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(c).desc() for c in order_by])
+    staged = (
+        _bucketed(df, bucket)
+        .withColumn("_local", F.row_number().over(in_bucket))
+        .withColumn("_near", F.lead(row).over(in_bucket))
+        .withColumn("_at_end", F.row_number().over(last_first) == 1)
+    )
+    summaries = staged.groupBy(*keys, "_bucket").agg(
+        F.count(F.lit(1)).alias("_size"), F.min_by(row, order).alias("_first")
+    )
+    across = Window.partitionBy(*keys).orderBy("_bucket")
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
+    summaries = summaries.select(
+        *keys,
+        "_bucket",
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+        F.lead("_first").over(across).alias("_across"),
+    )
+    joined = staged.join(summaries, [*keys, "_bucket"], "left")
+    return (
+        joined.withColumn(number, (F.col("_local") + F.col("_offset")).cast("int"))
+        .withColumn(name, F.when(F.col("_at_end"), F.col("_across")).otherwise(F.col("_near")))
+        .drop("_local", "_near", "_at_end", "_offset", "_across", "_bucket")
+    )

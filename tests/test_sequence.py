@@ -6,7 +6,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ordertide.operators.sequence import time_bucket, next_row, previous_row, row_number_within
+from ordertide.operators.sequence import next_row, number_and_next, previous_row, row_number_within, time_bucket
 
 
 def _data(spark):
@@ -40,3 +40,12 @@ def test_row_number_matches_window(spark):
     expected = df.select("key", "off", F.row_number().over(Window.partitionBy("key").orderBy(*ORDER)).alias("rn"))
     got = row_number_within(df, ["key"], ORDER, time_bucket("ts"), "rn").select("key", "off", "rn")
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_number_and_next_matches_windows(spark):
+    df = _data(spark)
+    w = Window.partitionBy("key").orderBy(*ORDER)
+    expected = df.select("key", "off", F.row_number().over(w).alias("rn"), F.lead("ts").over(w).alias("n"))
+    got = number_and_next(df, ["key"], ORDER, ["ts"], time_bucket("ts"), "rn")
+    got = got.select("key", "off", "rn", F.col("next")["ts"].alias("n"))
+    assert sorted(got.collect()) == sorted(expected.collect())
