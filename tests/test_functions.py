@@ -11,6 +11,7 @@ from ordertide.functions.money import cents
 
 
 def test_keys_and_names_match_python_formatting(spark):
+    # Made-up customers for the test.
     rows = [(1, dt.datetime(2026, 3, 1, 10, 5), "Anna", "Müller"), (123456, dt.datetime(2026, 12, 31, 23, 59), "O", "K")]
     df = spark.createDataFrame(rows, "n int, ts timestamp, first string, last string")
     got = df.select(
