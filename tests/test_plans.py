@@ -46,3 +46,11 @@ def test_latest_by_key_limits_each_key_before_the_shuffle(spark, small, capsys):
     text = plan_text(dashboard.orders_by_channel(spark, small), capsys)
     assert "WindowGroupLimit" in text
     assert "row_number(), 1, Partial" in text
+
+
+def test_each_message_is_parsed_once(spark, small, capsys):
+    # Orders and lines each scan the messages once; each scan parses each message once.
+    text = plan_text(dashboard.revenue_by_category_statuses(spark, small), capsys)
+    scans = text.count("order_messages.parquet]")
+    assert scans == 2
+    assert text.count("from_json(") == scans
