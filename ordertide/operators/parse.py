@@ -1,9 +1,10 @@
 """From raw stream records to typed events, rejects and flat lines.
 
-Everything here is a narrow, per-record transformation, so it runs unchanged on batch
-and streaming DataFrames and never shuffles. Deduplicating copies of a record (rows
-equal in kafka_partition and kafka_offset) is left to the consumers that need one row
-per record, after they have projected down to the columns they use.
+The parsing steps are narrow, per-record transformations, so they run unchanged on batch
+and streaming DataFrames and never shuffle. Deduplicating copies of a record (rows equal
+in kafka_partition and kafka_offset) is left to the consumers that need one row per
+record, after they have projected down to the columns they use. `balance_partitions`
+is the one step that may shuffle: it spreads a source read in too few splits.
 """
 
 from __future__ import annotations
