@@ -195,3 +195,24 @@ def test_batches_applied_outside_a_stream_equal_batch_tables(spark, small, scrat
     current = read_order_tables(spark, store_root)
     for name, want in expected.items():
         assert rows(current[name]) == want, name
+
+
+def test_compaction_keeps_every_file_and_every_read(spark, small, scratch, expected):
+    import os
+
+    from ordertide.streaming.ingest import order_store, read_order_tables, write_order_tables
+
+    store_root = f"{scratch}/store"
+    order_store(spark, store_root).initialize(starting(spark, small))
+    write_order_tables(tables.read_messages(spark, small), 0, store_root, "manual")
+
+    def files():
+        return {os.path.join(d, f) for d, _, fs in os.walk(store_root) for f in fs}
+
+    before = files()
+    order_store(spark, store_root).compact()
+    order_store(spark, store_root).compact()
+    assert before <= files()
+    current = read_order_tables(spark, store_root)
+    for name, want in expected.items():
+        assert rows(current[name]) == want, name
