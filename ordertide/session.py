@@ -2,12 +2,13 @@
 
 Jobs run on a session the caller owns. They only set what their results depend on (UTC
 as the session time zone, so hours and days are UTC) and read the shared checkpoint
-folder from the session. A folder of our own is created only when the session names
-none, as on a single machine.
+folder from the session. A folder of our own is created only on a single machine whose
+session names none; a cluster without a shared folder is an error.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -33,13 +34,15 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder (spark.checkpoint.dir).
 
-    When the session names none, a private folder is created and registered, which is
-    only appropriate on a single machine.
+    When a single-machine session names none, a private folder is created and registered.
+    On a cluster such a folder would exist on one machine only, so that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="ordertide-checkpoints-")
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
