@@ -43,29 +43,27 @@ def ring_arcs(spark, shards: int, virtual_nodes: int) -> DataFrame:
 
 def _plan(arcs: DataFrame, counts: DataFrame, shards: int) -> DataFrame:
     """Per arc: kept rows, the first slot of its rows, and where its overflow goes."""
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"))
+    everywhere = Window.orderBy("arc").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     in_shard = Window.partitionBy("shard").orderBy("arc")
     whole_shard = Window.partitionBy("shard")
     length = F.col("last_cell") - F.col("first_cell") + 1
     share = F.sum(length).over(in_shard) / F.sum(length).over(whole_shard)
     quota = F.floor(F.col("total") / shards) + (F.col("shard") < F.col("total") % shards).cast("long")
     ring = Window.orderBy("arc")
-    arcs = (
-        arcs.join(counts, "arc", "left").crossJoin(F.broadcast(total))
+    turned = Window.orderBy(F.col("arc") <= F.col("start"), "arc")
+    return (
+        arcs.join(counts, "arc", "left")
         .withColumn("n", F.coalesce("n", F.lit(0)))
+        .withColumn("total", F.sum("n").over(everywhere))
         .withColumn("upto", F.round(share * quota).cast("long"))
         .withColumn("slot", F.coalesce(F.lag("upto").over(in_shard), F.lit(0)))
         .withColumn("quota", F.col("upto") - F.col("slot"))
         .withColumn("over", F.greatest(F.col("n") - F.col("quota"), F.lit(0)))
         .withColumn("free", F.greatest(F.col("quota") - F.col("n"), F.lit(0)))
         .withColumn("carried", F.sum(F.col("over") - F.col("free")).over(ring))
-    )
-    # Starting right after the arc where the carried overflow is lowest, no free place comes
-    # before the rows that fill it.
-    start = arcs.agg(F.min_by("arc", F.struct("carried", "arc")).alias("start"))
-    turned = Window.orderBy(F.col("arc") <= F.col("start"), "arc")
-    return (
-        arcs.crossJoin(F.broadcast(start))
+        # Starting right after the arc where the carried overflow is lowest, no free place comes
+        # before the rows that fill it.
+        .withColumn("start", F.min(F.struct("carried", "arc")).over(everywhere)["arc"])
         .withColumn("over_from", F.sum("over").over(turned) - F.col("over"))
         .withColumn("free_from", F.sum("free").over(turned) - F.col("free"))
     )
