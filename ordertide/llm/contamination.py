@@ -138,7 +138,8 @@ def search(index: DataFrame, phrases: Phrases, item_ids: list, near: int | None
                         size = len(own) if near is None else 1
                         doc = np.searchsorted(ends, at, "right")
                         same = doc == np.searchsorted(ends, at + size - 1, "right")
-                        found += [(np.full(same.sum(), i), doc[same], at[same], at[same] + size) for i in items[k]]
+                        if same.any():
+                            found += [(np.full(same.sum(), i), doc[same], at[same], at[same] + size) for i in items[k]]
                 if not found:
                     continue
                 item, doc, at, end = (np.concatenate(x) for x in zip(*found))
