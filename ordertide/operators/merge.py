@@ -32,6 +32,8 @@ from ordertide.schemas import (
 )
 
 DUPLICATE_LINES = ("last", "sum")
+# Of one event's lines for a product, the later one wins.
+ITEM_ORDER = [*POSITION_COLUMNS, "item_pos"]
 
 
 def latest_by_key(candidates: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
@@ -85,78 +87,39 @@ def order_candidates(events: DataFrame) -> DataFrame:
     )
 
 
-def _positioned_lines() -> Column:
-    return F.transform(
-        "items",
-        lambda item, pos: F.struct(
-            pos.alias("item_pos"),
-            item["product_id"].alias("product_id"),
-            item["product_name"].alias("product_name"),
-            item["category"].alias("category"),
-            item["quantity"].alias("quantity"),
-            item["unit_price"].alias("unit_price"),
-            item["line_total"].alias("line_total"),
-        ),
-    )
-
-
 def item_candidates(events: DataFrame, duplicate_lines: str = "last") -> DataFrame:
-    """The lines each accepted event offers, one per non-null product_id.
+    """The lines each accepted event offers, one row per line with a product_id.
 
-    Within one event a product listed more than once offers a single line:
-    - "last": the line with the larger item_pos (a later line overwrites an earlier one);
-    - "sum": quantity and line_total summed over its lines (null if any is null), the
-      other fields from the line with the larger item_pos.
-    This is resolved inside each event's own array, so it needs no shuffle.
+    Where one event lists a product more than once:
+    - "last": all its lines are offered, and the one with the largest item_pos wins when the
+      latest line per key is chosen (see ITEM_ORDER);
+    - "sum": they become one line with quantity and line_total summed (null if any is null, or
+      if the quantity doesn't fit its column), the other fields from the last of them.
     """
     if duplicate_lines not in DUPLICATE_LINES:
         raise ValueError(f"duplicate_lines must be one of {DUPLICATE_LINES}")
-    lines = _positioned_lines()
-
-    def same_product(other: Column, line: Column) -> Column:
-        return other["product_id"] == line["product_id"]
-
-    def is_last_of_product(line: Column, all_lines: Column) -> Column:
-        later = F.exists(
-            all_lines, lambda other: same_product(other, line) & (other["item_pos"] > line["item_pos"])
-        )
-        return line["product_id"].isNotNull() & ~later
-
-    staged = events.select("order_id", *_event_position(), lines.alias("_lines"))
-    all_lines = F.col("_lines")
-    kept = F.filter(all_lines, lambda line: is_last_of_product(line, all_lines))
-    if duplicate_lines == "sum":
-        kept = F.transform(
-            kept,
-            lambda line: line.withField(
-                "quantity",
-                F.aggregate(
-                    F.filter(all_lines, lambda other: same_product(other, line)),
-                    F.lit(0),
-                    lambda acc, other: acc + other["quantity"],
-                ),
-            ).withField(
-                "line_total",
-                F.aggregate(
-                    F.filter(all_lines, lambda other: same_product(other, line)),
-                    F.lit(0.0).cast("double"),
-                    lambda acc, other: acc + other["line_total"],
-                ),
-            ),
-        )
-    exploded = staged.select("order_id", *POSITION_COLUMNS, F.explode(kept).alias("_line"))
-    line = F.col("_line")
-    return exploded.select(
-        "order_id",
-        line["product_id"].alias("product_id"),
-        line["item_pos"].cast("int").alias("item_pos"),
-        line["product_name"].alias("product_name"),
-        line["category"].alias("category"),
-        line["quantity"].alias("quantity"),
-        line["unit_price"].alias("unit_price"),
-        line["line_total"].alias("line_total"),
-        *POSITION_COLUMNS,
+    item = F.col("_item")
+    fields = ["product_name", "category", "quantity", "unit_price", "line_total"]
+    lines = (
+        events.select("order_id", *_event_position(), F.posexplode("items").alias("item_pos", "_item"))
+        .where(item["product_id"].isNotNull())
+        .select("order_id", item["product_id"].alias("product_id"), "item_pos", *[item[f].alias(f) for f in fields],
+                *POSITION_COLUMNS)
+    )
+    if duplicate_lines == "last":
+        return lines
+
+    def total(column: str) -> Column:
+        return F.when(F.count(column) == F.count(F.lit(1)), F.try_sum(column)).alias(column)
+
+    others = ["item_pos", "product_name", "category", "unit_price"]
+    summed = (
+        lines.dropDuplicates(["order_id", *POSITION_COLUMNS, "item_pos"])
+        .groupBy("order_id", "product_id", *POSITION_COLUMNS)
+        .agg(F.max_by(F.struct(*others), "item_pos").alias("_last"), total("quantity"), total("line_total"))
+        .withColumn("quantity", F.col("quantity").try_cast("int"))
     )
+    return summed.select("*", "_last.*").select(*lines.columns)
 
 
 # Deduplication within a batch ------------------------------------------------------------
@@ -174,16 +137,18 @@ def dedupe_orders(events: DataFrame) -> DataFrame:
 
 def dedupe_items(events: DataFrame, duplicate_lines: str = "last") -> DataFrame:
     """One line per (order_id, product_id) among a batch's events."""
-    return latest_by_key(item_candidates(events, duplicate_lines), ITEM_KEY, POSITION_COLUMNS)
+    return latest_by_key(item_candidates(events, duplicate_lines), ITEM_KEY, ITEM_ORDER)
 
 
 # Upserts --------------------------------------------------------------------------------
 
 
-def upsert(current: DataFrame, changes: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+def upsert(
+    current: DataFrame, changes: DataFrame, keys: list[str], columns: list[str], order_by: list[str] = POSITION_COLUMNS
+) -> DataFrame:
     """Current table updated with change rows: per key, the latest position wins whole."""
     union = current.select(*columns).unionByName(changes.select(*columns))
-    return latest_by_key(union, keys, POSITION_COLUMNS).select(*columns)
+    return latest_by_key(union, keys, order_by).select(*columns)
 
 
 def upsert_customers(current: DataFrame, events: DataFrame) -> DataFrame:
@@ -198,7 +163,7 @@ def upsert_orders(current: DataFrame, events: DataFrame) -> DataFrame:
 
 def upsert_items(current: DataFrame, events: DataFrame, duplicate_lines: str = "last") -> DataFrame:
     """Order lines after applying every accepted event; lines are never deleted."""
-    return upsert(current, item_candidates(events, duplicate_lines), ITEM_KEY, ITEM_COLUMNS)
+    return upsert(current, item_candidates(events, duplicate_lines), ITEM_KEY, ITEM_COLUMNS, ITEM_ORDER)
 
 
 def keep_latest_event_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
