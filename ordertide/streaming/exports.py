@@ -1,34 +1,20 @@
 """Streams that export rows to a folder: flat order lines and redelivery-free messages.
 
 Both write with Spark's file sink, whose metadata log makes each micro-batch's files
-visible exactly once, also across retries and restarts from the checkpoint. Copies of a
-record (same kafka_partition and kafka_offset, hence the same kafka_ts) are dropped with
-`dropDuplicatesWithinWatermark`, whose state only lives for the watermark delay.
+visible exactly once, also across retries and restarts from the checkpoint. Records may
+arrive in any order and any time late, so nothing is dropped while streaming: what
+counts as a copy is decided on reading, from the stored stream positions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ordertide.operators.audit import drop_redeliveries
 from ordertide.operators.parse import accepted_events, classify_messages, flatten_orders
 from ordertide.schemas import RECORD_KEY
 
-# How long copies of a record are remembered; also how far behind the newest arrival a
-# record may arrive before the stream treats it as late and drops it.
-COPY_WATERMARK = "1 day"
-# A redelivery is the same text arriving again within this span.
-REDELIVERY_WINDOW_SECONDS = 3600
-
-
-def one_record_per_position(messages: DataFrame, delay: str = COPY_WATERMARK) -> DataFrame:
-    """Drop copies of a stream record (rows equal in kafka_partition and kafka_offset)."""
-    return messages.withWatermark("kafka_ts", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
-
 
 def _start_file_sink(rows: DataFrame, path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
@@ -38,61 +24,21 @@ def _start_file_sink(rows: DataFrame, path: str, checkpoint: str, trigger: dict
     return writer.start()
 
 
-def start_flat_lines_export(
-    messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, delay: str = COPY_WATERMARK
-) -> StreamingQuery:
-    """Append the flat order lines of every accepted event to `path`, each line once."""
-    events = accepted_events(classify_messages(one_record_per_position(messages, delay)))
-    return _start_file_sink(flatten_orders(events), path, checkpoint, trigger)
-
-
-OUTPUT_SCHEMA = "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value binary"
-STATE_SCHEMA = "last_ts_us long"
-
-
-def _drop_repeats(window_seconds: int):
-    window_us = window_seconds * 1_000_000
+def start_flat_lines_export(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append the flat order lines of every accepted event to `path`; read with read_flat_lines."""
+    return _start_file_sink(flatten_orders(accepted_events(classify_messages(messages))), path, checkpoint, trigger)
 
-    def per_value(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if key[0] is None:
-            yield rows[["kafka_partition", "kafka_offset", "kafka_ts", "value"]]
-            return
-        rows = rows.sort_values(["kafka_ts", "kafka_partition", "kafka_offset"], kind="stable")
-        ts_us = rows["kafka_ts"].astype("datetime64[us]").astype("int64").to_numpy()
-        last = state.get[0] if state.exists else None
-        keep = []
-        for t in ts_us:
-            keep.append(last is None or t - last > window_us)
-            last = int(t)
-        state.update((last,))
-        state.setTimeoutTimestamp(last // 1000 + window_seconds * 1000)
-        yield rows.loc[keep, ["kafka_partition", "kafka_offset", "kafka_ts", "value"]]
 
-    return per_value
+def read_flat_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The exported lines, each once however often its record was sent."""
+    return spark.read.parquet(path).dropDuplicates([*RECORD_KEY, "item_pos"])
 
 
-def drop_redeliveries_stream(
-    messages: DataFrame, window_seconds: int = REDELIVERY_WINDOW_SECONDS, delay: str = COPY_WATERMARK
-) -> DataFrame:
-    """Streaming: keep a record unless the same non-null bytes arrived at most
-    `window_seconds` before it. State per distinct text holds one timestamp and expires
-    once the watermark passes it by the window."""
-    records = one_record_per_position(messages, delay)
-    return records.groupBy("value").applyInPandasWithState(
-        _drop_repeats(window_seconds),
-        OUTPUT_SCHEMA,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+def start_message_export(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append every message to `path`; read with read_without_redeliveries."""
+    return _start_file_sink(messages.select(*RECORD_KEY, "kafka_ts", "value"), path, checkpoint, trigger)
 
 
-def start_redelivery_dedupe(
-    messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, window_seconds: int = REDELIVERY_WINDOW_SECONDS
-) -> StreamingQuery:
-    """Write the stream without redelivered copies to `path`."""
-    return _start_file_sink(drop_redeliveries_stream(messages, window_seconds), path, checkpoint, trigger)
+def read_without_redeliveries(spark: SparkSession, path: str, window_seconds: int = 3600) -> DataFrame:
+    """The exported messages without those that repeat one of at most `window_seconds` before."""
+    return drop_redeliveries(spark.read.parquet(path), window_seconds)
