@@ -108,13 +108,24 @@ class OrderIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         use_utc(batch.sparkSession)
-        ref = new_attempt(self.run_id(), batch_id)
+        # A batch that was committed before the job stopped only needs its refresh.
+        ref = self.store.committed_attempt(self.run_id(), batch_id)
+        if ref is None:
+            ref = new_attempt(self.run_id(), batch_id)
+            self._apply(batch, ref)
+        if self.refresh is not None:
+            self.refresh(self.store, ref)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.store.compact()
+
+    def _apply(self, batch: DataFrame, ref: BatchRef) -> None:
+        """Write one attempt at a batch and commit it."""
         classified = classify_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for name, changes in batch_changes(classified).items():
                 changes.write.mode("errorifexists").parquet(self.store.batch_path(name, ref))
                 if self.after_table_written is not None:
-                    self.after_table_written(name, batch_id)
+                    self.after_table_written(name, ref.batch)
             for metric in live_metrics_of(self.store):
                 inc = INCREMENTS[metric]
                 written = self.store.spark.read.schema(self.store.tables[inc.source].ddl).parquet(
@@ -126,10 +137,6 @@ class OrderIngest:
             self.store.commit(ref, newest)
         finally:
             classified.unpersist()
-        if self.refresh is not None:
-            self.refresh(self.store, ref)
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.store.compact()
 
 
 def start_order_ingest(

@@ -135,6 +135,11 @@ class BatchStore:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
         return latest_by_key(markers, ["run", "batch"], ["committed_at", "attempt"])
 
+    def committed_attempt(self, run: str, batch: int) -> BatchRef | None:
+        """The committed attempt at a batch, if there is one."""
+        row = self.commits().where((F.col("run") == run) & (F.col("batch") == batch)).first()
+        return None if row is None else BatchRef(run, batch, row["attempt"])
+
     def commit(self, ref: BatchRef, max_event_time=None) -> None:
         marker = self.spark.range(1).select(
             F.lit(ref.run).alias("run"),

@@ -11,7 +11,7 @@ from ordertide.operators.parse import accepted_events, classify_messages, flatte
 from ordertide.plans.current import current_tables, load_sources
 from ordertide.sources import tables
 from ordertide.streaming import exports, late, live
-from ordertide.streaming.ingest import read_current, start_order_ingest
+from ordertide.streaming.ingest import read_current, read_live_metric, start_order_ingest
 from ordertide.streaming.source import read_file_stream
 from tests.oracle import normalised
 
@@ -108,22 +108,62 @@ def test_restart_after_a_stop_between_table_writes(spark, small, scratch, expect
         assert rows(read_current(spark, store, name)) == want, name
 
 
-def test_flat_lines_export_writes_each_line_once(spark, small, scratch):
-    landing = land(spark, small, f"{scratch}/landing", 3)
+@pytest.fixture(params=["arrival order", "reversed", "by partition"])
+def landed(request, spark, small, scratch):
+    """Messages in three files, in arrival order, in reverse, or by stream partition."""
+    landing = f"{scratch}/landing"
+    if request.param == "arrival order":
+        return land(spark, small, landing, 3)
+    messages = tables.read_messages(spark, small).dropna(subset=["kafka_ts"]).persist()
+    cuts = [None, *messages.approxQuantile("kafka_offset", [0.33, 0.66], 0.01), None]
+    for k in range(3):
+        part = messages.where(F.col("kafka_partition") % 3 == k)
+        if request.param == "reversed":
+            low, high = cuts[2 - k], cuts[3 - k]
+            part = messages.where(F.lit(True) if low is None else F.col("kafka_offset") > low)
+            part = part.where(F.lit(True) if high is None else F.col("kafka_offset") <= high)
+        part.coalesce(1).write.mode("append").parquet(landing)
+    return landing
+
+
+def test_flat_lines_export_writes_each_line_once(spark, small, scratch, landed):
     out = f"{scratch}/lines"
-    exports.start_flat_lines_export(read_file_stream(spark, landing, 1), out, f"{scratch}/ck",
+    exports.start_flat_lines_export(read_file_stream(spark, landed, 1), out, f"{scratch}/ck",
                                     {"availableNow": True}).awaitTermination()
     batch = flatten_orders(one_per_record(accepted_events(classify_messages(tables.read_messages(spark, small)))))
-    assert rows(spark.read.parquet(out)) == rows(batch)
+    assert rows(exports.read_flat_lines(spark, out)) == rows(batch)
 
 
-def test_redelivery_stream_equals_batch_rule(spark, small, scratch):
-    landing = land(spark, small, f"{scratch}/landing", 3)
+def test_redelivery_stream_equals_batch_rule(spark, small, scratch, landed):
     out = f"{scratch}/dedup"
-    exports.start_redelivery_dedupe(read_file_stream(spark, landing, 1), out, f"{scratch}/ck",
-                                    {"availableNow": True}).awaitTermination()
+    exports.start_message_export(read_file_stream(spark, landed, 1), out, f"{scratch}/ck",
+                                 {"availableNow": True}).awaitTermination()
     batch = drop_redeliveries(tables.read_messages(spark, small))
-    assert rows(spark.read.parquet(out)) == rows(batch)
+    assert rows(exports.read_without_redeliveries(spark, out)) == rows(batch)
+
+
+def test_live_metrics_survive_a_failure_after_commit(spark, small, scratch):
+    landing, store = land(spark, small, f"{scratch}/landing", 3), f"{scratch}/store"
+    failed = []
+
+    def fail_once(store, ref):
+        if ref.batch == 1 and not failed:
+            failed.append(ref)
+            raise RuntimeError("made up for the test: the job stops after a commit")
+
+    def start():
+        return start_order_ingest(read_file_stream(spark, landing, 1), store, trigger={"availableNow": True},
+                                  live_metrics=("order_counts", "reject_rate"), refresh=fail_once)
+
+    with pytest.raises(Exception):
+        start().awaitTermination()
+    start().awaitTermination()
+    assert failed
+    counted = read_live_metric(spark, store, "order_counts")
+    total = [c for c, t in counted.dtypes if t == "bigint"][0]
+    assert counted.agg(F.sum(total)).first()[0] == read_current(spark, store, "orders").count()
+    records = tables.read_messages(spark, small).dropDuplicates(["kafka_partition", "kafka_offset"]).count()
+    assert read_live_metric(spark, store, "reject_rate").agg(F.sum("records")).first()[0] == records
 
 
 def test_late_event_counts_match_a_brute_force_replay(spark, small, scratch):
