@@ -11,13 +11,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CENTS = "decimal(20,2)"
-# Wide enough for exact products of a price and a quantity before rounding.
-EXACT = "decimal(38,10)"
+# Amounts that are averaged or summed before rounding. The next two together give a product with all ten decimals of the price.
+AMOUNT = "decimal(38,10)"
+PRICE, QUANTITY = "decimal(27,10)", "decimal(10,0)"
 
 
 def cents(amount: Column) -> Column:
-    """An amount rounded half-up to cents, as decimal(20,2)."""
-    return amount.cast(CENTS)
+    """An amount rounded half-up to cents; null if it has more digits than any real amount."""
+    return amount.try_cast(CENTS)
+
+
+def exact_product(price: Column, quantity: Column) -> Column:
+    """price × quantity without rounding; null if the price has more digits than any real one."""
+    return price.try_cast(PRICE) * quantity.cast(QUANTITY)
 
 
 def cents_sum(amount: Column) -> Column:
@@ -27,4 +33,4 @@ def cents_sum(amount: Column) -> Column:
 
 def half_up_cents(exact: Column) -> Column:
     """Round an exact decimal half-up to cents."""
-    return F.round(exact, 2).cast(CENTS)
+    return F.round(exact, 2).try_cast(CENTS)

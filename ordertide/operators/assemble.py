@@ -13,15 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions import half_up_cents, iso_timestamp
-from ordertide.functions.money import CENTS, EXACT
+from ordertide.functions.money import CENTS, exact_product
 from ordertide.operators.joins import join_dimension
 
-CURRENCY = "EUR"
-
 
 def price_lines(items: DataFrame) -> DataFrame:
     """Add `exact_total` (price × quantity, exact) and `line_total` (that, to cents)."""
-    exact = F.col("unit_price").cast(EXACT) * F.col("quantity").cast(EXACT)
+    exact = exact_product(F.col("unit_price"), F.col("quantity"))
     return items.withColumn("exact_total", exact).withColumn("line_total", half_up_cents(exact))
 
 
@@ -65,7 +63,7 @@ def assemble_orders(orders: DataFrame, customers: DataFrame, items: DataFrame) -
     return joined.select(
         "order_id",
         iso_timestamp(F.col("created_at")).alias("created_at"),
-        F.coalesce(F.col("currency"), F.lit(CURRENCY)).alias("currency"),
+        "currency",
         "status",
         "channel",
         "payment_method",

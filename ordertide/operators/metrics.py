@@ -14,7 +14,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.functions.money import CENTS, EXACT, cents, cents_sum, half_up_cents
+from ordertide.functions.money import AMOUNT, CENTS, cents, cents_sum, exact_product, half_up_cents
 from ordertide.operators.joins import join_dimension
 
 CANCELLED = "cancelled"
@@ -31,7 +31,7 @@ def _utc_date(ts: str = "created_at") -> Column:
 
 def _mean_amount(amount: str = "total_amount") -> Column:
     """Mean of the non-null amounts, exact in decimal, as double; null if there are none."""
-    return F.try_divide(F.sum(F.col(amount).cast(EXACT)), F.count(amount)).cast("double")
+    return F.try_divide(F.sum(F.col(amount).try_cast(AMOUNT)), F.count(amount)).cast("double")
 
 
 def _count_cancelled() -> Column:
@@ -222,7 +222,7 @@ def _per_customer_then_attribute(
     per_customer = orders.groupBy("customer_id", *order_keys).agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum(cents(F.col("total_amount"))).alias("revenue_cents"),
-        F.sum(F.col("total_amount").cast(EXACT)).alias("amount_sum"),
+        F.sum(F.col("total_amount").try_cast(AMOUNT)).alias("amount_sum"),
         F.count("total_amount").alias("amount_count"),
     )
     attrs = customers.select("customer_id", attribute.alias(name))
@@ -356,7 +356,7 @@ def order_size_distribution(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def order_totals_from_lines(items: DataFrame) -> DataFrame:
     """Per order with lines: line_count and the exact price × quantity sum, rounded once."""
-    exact = F.col("unit_price").cast(EXACT) * F.col("quantity").cast(EXACT)
+    exact = exact_product(F.col("unit_price"), F.col("quantity"))
     return items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.coalesce(half_up_cents(F.sum(exact)), F.lit(0).cast(CENTS)).cast("double").alias("lines_total"),
