@@ -17,18 +17,14 @@ def top_level_fields(text: Column) -> Column:
     return F.json_object_keys(text)
 
 
-# JSON whitespace: space, tab, line feed, carriage return.
-JSON_WHITESPACE = " \t\n\r"
-
-
-def ends_an_object(text: Column) -> Column:
-    """True when the last character other than JSON whitespace is '}'."""
-    return F.rtrim(text, F.lit(JSON_WHITESPACE)).endswith("}")
+def holds_one_value(text: Column) -> Column:
+    """True when valid UTF-8 text is one JSON value with nothing after it; false otherwise."""
+    return F.coalesce(
+        F.is_valid_utf8(text) & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1), F.lit(False)
+    )
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is exactly one complete JSON object; false otherwise, never null.
-
-    Text after the closing brace (which the key scan stops before) also disqualifies it.
-    """
-    return F.coalesce(top_level_fields(text).isNotNull() & ends_an_object(text), F.lit(False))
+    """True when the text is exactly one complete, strictly written JSON object; never null."""
+    strict = F.try_parse_json(text).isNotNull() & top_level_fields(text).isNotNull()
+    return F.coalesce(holds_one_value(text) & strict, F.lit(False))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordertide.functions import event_time, is_json_object
-from ordertide.functions.json import ends_an_object
+from ordertide.functions.json import holds_one_value
 from ordertide.schemas import (
     EVENT_SCHEMA,
     FLAT_LINE_COLUMNS,
@@ -29,7 +29,11 @@ from ordertide.schemas import (
 
 _CORRUPT = "_unparsed"
 _PARSE_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField(_CORRUPT, T.StringType())])
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT}
+_PARSE_OPTIONS = {
+    "columnNameOfCorruptRecord": _CORRUPT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 
 def balance_partitions(df: DataFrame, min_partitions: int) -> DataFrame:
@@ -71,13 +75,13 @@ def classify_messages(raw: DataFrame) -> DataFrame:
         F.inline(F.array(F.struct(F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_event")))),
     )
     event = F.col("_event")
-    # A clean parse of text that ends with '}' is one JSON object. The parser flags
+    # A clean parse of text with nothing after its value is one JSON object. The parser flags
     # everything else it could not fully read (truncated text, arrays, literals, and
     # also mistyped fields); only those rare rows are scanned again to tell a complete
     # object with a mistyped field from broken text.
     is_object = (
         F.when(event.isNull(), F.lit(False))
-        .when(event[_CORRUPT].isNull(), F.coalesce(ends_an_object(text), F.lit(False)))
+        .when(event[_CORRUPT].isNull(), holds_one_value(text))
         .otherwise(is_json_object(text))
     )
     parsed = parsed.withColumn("_is_object", is_object)

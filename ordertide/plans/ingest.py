@@ -28,9 +28,9 @@ def parse_order_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Records that cannot feed the order tables, each once, with the first reason."""
+    """Records that cannot feed the order tables, each once, with the first reason; written, then returned."""
     sources = load_sources(spark, root)
-    return parse.one_per_record(parse.rejected_records(sources.classified))
+    return written(spark, parse.one_per_record(parse.rejected_records(sources.classified)), "rejects")
 
 
 def flatten_order_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ strict JSON parser. All messages are made up for the test."""
 import datetime as dt
 import json
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -78,3 +79,26 @@ def test_reject_reasons_match_a_strict_parser(spark, raws):
     rows = [(0, i, dt.datetime(2026, 3, 1), raw) for i, raw in enumerate(raws)]
     got = classify_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA)).select("kafka_offset", "reason").collect()
     assert {r["kafka_offset"]: r["reason"] for r in got} == {i: expected_reason(raw) for i, raw in enumerate(raws)}
+
+
+# Made-up texts that a lenient parser takes for an order.
+_ORDER = '{"order_id": "ORD-1", "customer": {"customer_id": "C-1"}, "items": [{"product_id": "P-1"}]}'
+
+
+@pytest.mark.parametrize(
+    "text, reason",
+    [
+        (_ORDER.encode(), None),
+        (b" \n" + _ORDER.encode() + b"\r\n ", None),
+        (_ORDER.replace('"', "'").encode(), "malformed"),
+        ((_ORDER + _ORDER).encode(), "malformed"),
+        ((_ORDER + "," + _ORDER).encode(), "malformed"),
+        ((_ORDER + "}").encode(), "malformed"),
+        ((_ORDER + " junk}").encode(), "malformed"),
+        (_ORDER.replace("{", '{"total_amount": NaN, ', 1).encode(), "malformed"),
+        (_ORDER.encode().replace(b"ORD-1", b"ORD-\xff"), "malformed"),
+    ],
+)
+def test_only_strict_json_objects_are_accepted(spark, text, reason):
+    raw = spark.createDataFrame([(0, 0, dt.datetime(2026, 3, 1), text)], MESSAGE_SCHEMA)
+    assert classify_messages(raw).first()["reason"] == reason
