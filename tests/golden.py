@@ -7,11 +7,11 @@ import datetime as dt
 import json
 
 PRODUCTS = {
-    "P-001": ("Smartphone", "Electronics", 699.99),
-    "P-002": ("Laptop", "Electronics", 1299.99),
-    "P-003": ("Headphones", "Audio", 99.99),
-    "P-004": ("Smartwatch", "Electronics", 149.99),
-    "P-005": ("Power Bank", "Accessories", 24.99),
+    "P-001": ("Tent for three", "Outdoor", 210.50),
+    "P-002": ("Kayak paddle", "Outdoor", 64.25),
+    "P-003": ("Chess board", "Games", 27.10),
+    "P-004": ("Camp stove", "Outdoor", 38.75),
+    "P-005": ("Sketch pad", "Stationery", 3.60),
 }
 
 

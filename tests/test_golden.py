@@ -57,8 +57,8 @@ def test_orders(tables):
     got = {r["order_id"]: r for r in tables.orders.collect()}
     assert set(got) == {order_id(n) for n in (1, 2, 3, 5, 7)}
     assert got[order_id(1)]["customer_id"] == "C-00004"
-    assert got[order_id(1)]["total_amount"] == pytest.approx(1549.97)
-    assert got[order_id(2)]["total_amount"] == pytest.approx(399.96)
+    assert got[order_id(1)]["total_amount"] == pytest.approx(459.75)
+    assert got[order_id(2)]["total_amount"] == pytest.approx(108.40)
     assert got[order_id(5)]["created_at"] == dt.datetime(2025, 1, 1, 22, 30)
     assert got[order_id(7)]["created_at"] is None
 
@@ -78,9 +78,9 @@ def test_orders_per_hour(tables):
 @pytest.mark.parametrize(
     "options, expected",
     [
-        ({}, {"Accessories": 74.97, "Audio": 399.96, "Electronics": 2849.96}),
-        ({"duplicate_lines": "sum"}, {"Accessories": 74.97, "Audio": 499.95, "Electronics": 2849.96}),
-        ({"stale_lines": "replace"}, {"Accessories": 24.99, "Audio": 399.96, "Electronics": 2849.96}),
+        ({}, {"Stationery": 10.80, "Games": 108.40, "Outdoor": 524.00}),
+        ({"duplicate_lines": "sum"}, {"Stationery": 10.80, "Games": 135.50, "Outdoor": 524.00}),
+        ({"stale_lines": "replace"}, {"Stationery": 3.60, "Games": 108.40, "Outdoor": 524.00}),
     ],
 )
 def test_revenue_by_category_options(spark, options, expected):
@@ -90,13 +90,13 @@ def test_revenue_by_category_options(spark, options, expected):
 
 def test_revenue_by_category_statuses(tables):
     got = _as_dict(metrics.revenue_by_category_statuses(tables.items, tables.orders), "category", "revenue")
-    assert got["Electronics"] == pytest.approx(1549.97)
+    assert got["Outdoor"] == pytest.approx(459.75)
 
 
 def test_average_order_value(tables):
     row = metrics.average_order_value_day(tables.orders, "2025-01-01").first()
-    assert (row["order_count"], row["revenue"]) == (4, pytest.approx(3274.91))
-    assert row["aov"] == pytest.approx(818.7275)
+    assert (row["order_count"], row["revenue"]) == (4, pytest.approx(636.00))
+    assert row["aov"] == pytest.approx(159.00)
 
 
 def test_average_order_value_on_an_empty_day(tables):
