@@ -76,14 +76,15 @@ def minimise_risk(confirmed: np.ndarray, unlabelled: np.ndarray, prior: float, s
     size = confirmed.shape[1]
     weights, first, second = np.zeros(size + 1), np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, steps + 1):
-        p, u = confirmed @ weights[:-1] + weights[-1], unlabelled @ weights[:-1] + weights[-1]
+        own = weights[:-1].astype(confirmed.dtype)
+        p, u = confirmed @ own + weights[-1], unlabelled @ own + weights[-1]
         negative = np.logaddexp(0, u).mean() - prior * np.logaddexp(0, p).mean()
         on_u, on_p = sigmoid(u) / len(u), -prior * sigmoid(p) / len(p)
         if negative < 0:
             on_u, on_p = -on_u, -on_p
         else:
             on_p = on_p - prior * sigmoid(-p) / len(p)
-        slope = np.append(confirmed.T @ on_p + unlabelled.T @ on_u, on_p.sum() + on_u.sum())
+        slope = np.append(confirmed.T @ on_p.astype(confirmed.dtype) + unlabelled.T @ on_u.astype(confirmed.dtype), on_p.sum() + on_u.sum())
         slope[:-1] += 1e-4 * weights[:-1]
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
         weights -= rate * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
