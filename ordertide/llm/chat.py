@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ordertide.llm.words import slices
+
 MARK = "<|endoftext|>"
 ESCAPED = re.compile(r"\\([\\|])")
 
@@ -57,6 +59,20 @@ def masked_text(formatted: str, offsets: np.ndarray, mask: np.ndarray) -> str:
     return "".join(unescape(formatted[a:b]) for a, b in zip(offsets[first, 0].tolist(), offsets[last, 1].tolist()))
 
 
+def token_mask(token_starts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each token lies in one of the sorted spans, which end between tokens."""
+    change = np.zeros(len(token_starts) + 1, np.int8)
+    np.add.at(change, np.searchsorted(token_starts, starts), 1)
+    np.add.at(change, np.searchsorted(token_starts, ends), -1)
+    return np.cumsum(change)[:-1] > 0
+
+
+def as_lists(rows: list[np.ndarray]) -> pa.ListArray:
+    """One list for each array."""
+    offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows)))
+
+
 @lru_cache(maxsize=2)
 def chat_tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
@@ -75,24 +91,28 @@ def format_conversations(conversations: DataFrame, tokenizer: str, learn_role: s
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = chat_tokenizer(tokenizer)
         for batch in batches:
-            for conv, turns in zip(batch.column(0), batch.column(1).to_pylist()):
-                turns = [(t["role"], t["text"]) for t in turns]
-                formatted, starts, ends = render(turns)
-                encoded = own.encode(formatted, add_special_tokens=False)
-                offsets = np.array(encoded.offsets, np.int64).reshape(-1, 2)
-                loss = np.zeros(len(offsets) + 1, np.int8)
-                learnt = np.array([role == learn_role for role, _ in turns], bool)
-                np.add.at(loss, np.searchsorted(offsets[:, 0], np.array(starts)[learnt]), 1)
-                np.add.at(loss, np.searchsorted(offsets[:, 0], np.array(ends)[learnt]), -1)
+            for first, last in slices(batch.column(1).to_numpy()):
+                rendered = [[(t["role"], t["text"]) for t in turns] for turns in batch.column(2)[first:last].to_pylist()]
+                formatted, ids, spans, masks = [], [], [], []
+                for turns in rendered:
+                    text, starts, ends = render(turns)
+                    encoded = own.encode(text, add_special_tokens=False)
+                    offsets = np.array(encoded.offsets, np.int32).reshape(-1, 2)
+                    learnt = np.array([role == learn_role for role, _ in turns], bool)
+                    formatted.append(text)
+                    ids.append(np.array(encoded.ids, np.int32))
+                    spans.append(offsets)
+                    masks.append(token_mask(offsets[:, 0], np.array(starts)[learnt], np.array(ends)[learnt]))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([conv.as_py()], pa.int64()), pa.array([formatted]), pa.array([encoded.ids], pa.list_(pa.int32())),
-                    pa.array([offsets[:, 0]], pa.list_(pa.int32())), pa.array([offsets[:, 1]], pa.list_(pa.int32())),
-                    pa.array([np.cumsum(loss)[:-1] > 0], pa.list_(pa.bool_())),
+                    batch.column(0)[first:last], pa.array(formatted, pa.string()), as_lists(ids),
+                    as_lists([s[:, 0] for s in spans]), as_lists([s[:, 1] for s in spans]), as_lists(masks),
                 ], names=["conv_id", "formatted", "ids", "starts", "ends", "loss"])
 
     text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
     turns = F.sort_array(F.collect_list(F.struct(F.col("turn").cast("long").alias("turn"), text("role"), text("text"))))
-    return conversations.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(turns.alias("turns")).mapInArrow(
+    size = F.aggregate("turns", F.lit(0).cast("long"), lambda n, t: n + F.octet_length(t["text"]))
+    grouped = conversations.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(turns.alias("turns"))
+    return grouped.select("conv_id", size.alias("size"), "turns").mapInArrow(
         encode, "conv_id bigint, formatted string, ids array<int>, starts array<int>, ends array<int>, loss array<boolean>")
 
 
