@@ -7,7 +7,7 @@ a window (as the current tables do) is joined without that split. So hot keys ar
 off explicitly:
 
 1. rows are counted per key (aggregated partially before the shuffle);
-2. keys holding at least `hot_share` of all rows are hot; there are at most
+2. keys holding more than `hot_share` of all rows are hot; there are fewer than
    1 / hot_share of them, so their dimension rows (one per key) have a proven bound and
    are broadcast;
 3. hot fact rows join that broadcast without any shuffle, the other rows take an
@@ -22,16 +22,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Share of all fact rows above which a key is joined by broadcast (at most 1000 keys).
+# Share of all fact rows above which a key is joined by broadcast (fewer than 1000 keys).
 HOT_SHARE = 0.001
 
 
 def hot_keys(facts: DataFrame, key: str, hot_share: float = HOT_SHARE) -> DataFrame:
-    """Keys holding at least `hot_share` of the rows of `facts` (at most 1 / hot_share)."""
+    """Keys holding more than `hot_share` of the rows of `facts` (fewer than 1 / hot_share)."""
     counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     total = counts.agg(F.sum("_rows").alias("n")).first()["n"] or 0
-    threshold = max(1, int(total * hot_share))
-    return counts.where(F.col("_rows") >= F.lit(threshold)).select(key)
+    return counts.where(F.col("_rows") > F.lit(total * hot_share)).select(key)
 
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", hot_share: float = HOT_SHARE) -> DataFrame:
