@@ -45,9 +45,32 @@ def balance_partitions(df: DataFrame, min_partitions: int) -> DataFrame:
     return df.repartition(min_partitions)
 
 
+def _text_fields(schema: T.DataType) -> list[str]:
+    """Names of all text fields of a schema, nested ones included."""
+    if isinstance(schema, T.ArrayType):
+        return _text_fields(schema.elementType)
+    names = []
+    for field in schema.fields if isinstance(schema, T.StructType) else []:
+        names += [field.name] if isinstance(field.dataType, T.StringType) else _text_fields(field.dataType)
+    return sorted(set(names))
+
+
+# A text field followed by a value that is neither a string nor null.
+_MISTYPED_TEXT = rf'"({"|".join(_text_fields(EVENT_SCHEMA))})"(\s*:\s*[^"n\s])'
+
+
+def without_mistyped_text(text: Column) -> Column:
+    """The message with text fields that hold another type renamed, so that they count as absent.
+
+    The JSON parser would turn such numbers and objects into text. An unescaped quote before and
+    after the name and a colon behind it only occur around a key, never inside a string.
+    """
+    return F.regexp_replace(text, _MISTYPED_TEXT, '"not text: $1"$2')
+
+
 def decode_messages(raw: DataFrame) -> DataFrame:
-    """Add the message text: the value bytes read as UTF-8."""
-    return raw.withColumn("text", F.col("value").cast("string"))
+    """Add the message text: the value bytes read as UTF-8, null where they aren't valid."""
+    return raw.withColumn("text", F.try_validate_utf8(F.col("value").cast("string")))
 
 
 def reject_reason(is_object: Column, order_id: Column, customer: Column, items: Column) -> Column:
@@ -66,13 +89,13 @@ def classify_messages(raw: DataFrame) -> DataFrame:
     event fields with created_at as an instant, and `reason` (null when accepted). The
     JSON is parsed once per row; later steps only read struct fields.
     """
-    text = F.col("value").cast("string")
+    text = F.col("text")
     # The parse happens in a one-row generator: filters on the parsed fields (such as
     # "accepted only") cannot be pushed below it, so each message is parsed once rather
     # than once per field the filter reads.
-    parsed = raw.select(
-        *[F.col(c) for c in ("kafka_partition", "kafka_offset", "kafka_ts", "value")],
-        F.inline(F.array(F.struct(F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_event")))),
+    parsed = decode_messages(raw).select(
+        *[F.col(c) for c in ("kafka_partition", "kafka_offset", "kafka_ts", "value", "text")],
+        F.inline(F.array(F.struct(F.from_json(without_mistyped_text(text), _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_event")))),
     )
     event = F.col("_event")
     # A clean parse of text with nothing after its value is one JSON object. The parser flags
@@ -118,11 +141,6 @@ def rejected_records(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def split_rejects(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted events, rejected records with their reason)."""
-    return accepted_events(classified), rejected_records(classified)
-
-
 def parse_orders(classified: DataFrame) -> DataFrame:
     """Records that are JSON objects, as typed nested events (copies not removed)."""
     return classified.where(F.col("reason").isNull() | (F.col("reason") != MALFORMED)).select(

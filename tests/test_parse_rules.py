@@ -102,3 +102,17 @@ _ORDER = '{"order_id": "ORD-1", "customer": {"customer_id": "C-1"}, "items": [{"
 def test_only_strict_json_objects_are_accepted(spark, text, reason):
     raw = spark.createDataFrame([(0, 0, dt.datetime(2026, 3, 1), text)], MESSAGE_SCHEMA)
     assert classify_messages(raw).first()["reason"] == reason
+
+
+def test_text_fields_of_another_type_are_null(spark):
+    # Made up: each mistyped field stands beside one whose text looks like a mistyped field.
+    text = (
+        r'{"order_id": "ORD-1", "status": {"a": [1]}, "channel" : 17, "currency": "\"status\": 5", "payment_method": null,'
+        r' "customer": {"customer_id": "C-1", "email": true, "full_name": "n"}, "items": [{"product_id": 5, "category": "{}"}]}'
+    )
+    raw = spark.createDataFrame([(0, 0, dt.datetime(2026, 3, 1), text.encode())], MESSAGE_SCHEMA)
+    got = classify_messages(raw).first()
+    assert got["reason"] is None and got["order_id"] == "ORD-1" and got["currency"] == '"status": 5'
+    assert (got["status"], got["channel"], got["payment_method"], got["customer"]["email"]) == (None,) * 4
+    assert got["customer"]["full_name"] == "n"
+    assert (got["items"][0]["product_id"], got["items"][0]["category"]) == (None, "{}")
