@@ -5,11 +5,17 @@ countries) and returns a small aggregate. Money is summed as decimal cents and r
 as double. Metrics that need a customer attribute pre-aggregate orders per customer_id
 before joining customers, so the join is one row per customer on each side: a customer
 with a tenth of all orders costs one row, not a tenth of the join.
+
+The eight dashboard metrics accept `statuses`, `start` and `end` (see `OrderChoice`), each
+optional, and then count only the chosen orders and their lines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
+from functools import reduce
+from typing import TypedDict, Unpack
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +40,39 @@ def _mean_amount(amount: str = "total_amount") -> Column:
     return F.try_divide(F.sum(F.col(amount).try_cast(AMOUNT)), F.count(amount)).cast("double")
 
 
+class OrderChoice(TypedDict, total=False):
+    """Orders whose current status is one of `statuses` (exact text), created in [start, end)."""
+
+    statuses: Sequence[str] | None
+    start: datetime | str | None
+    end: datetime | str | None
+
+
+def chosen_orders(
+    orders: DataFrame,
+    statuses: Sequence[str] | None = None,
+    start: datetime | str | None = None,
+    end: datetime | str | None = None,
+) -> DataFrame:
+    """The orders an `OrderChoice` names; what is None doesn't restrict them."""
+    if statuses is not None:
+        orders = orders.where(F.col("status").isin(list(statuses)))
+    if start is not None:
+        orders = orders.where(F.col("created_at") >= F.lit(start).cast("timestamp"))
+    if end is not None:
+        orders = orders.where(F.col("created_at") < F.lit(end).cast("timestamp"))
+    return orders
+
+
+def chosen_lines(items: DataFrame, orders: DataFrame | None, **choice: Unpack[OrderChoice]) -> DataFrame:
+    """The lines of the chosen orders; all lines, and no join, where nothing is chosen."""
+    if all(value is None for value in choice.values()):
+        return items
+    if orders is None:
+        raise ValueError("choosing lines by their orders needs the orders table")
+    return items.join(chosen_orders(orders, **choice).select("order_id"), "order_id", "left_semi")
+
+
 def _count_cancelled() -> Column:
     return F.count_if(F.col("status") == F.lit(CANCELLED))
 
@@ -41,10 +80,10 @@ def _count_cancelled() -> Column:
 # Orders -------------------------------------------------------------------------------
 
 
-def orders_per_hour(orders: DataFrame) -> DataFrame:
+def orders_per_hour(orders: DataFrame, **choice: Unpack[OrderChoice]) -> DataFrame:
     """Orders per UTC clock hour of creation; null times and empty hours have no row."""
     return (
-        orders.where(F.col("created_at").isNotNull())
+        chosen_orders(orders, **choice).where(F.col("created_at").isNotNull())
         .groupBy(_utc_hour().alias("hour"))
         .agg(F.count(F.lit(1)).alias("order_count"))
     )
@@ -64,24 +103,24 @@ def orders_by(orders: DataFrame, column: str) -> DataFrame:
     return orders.groupBy(column).agg(F.count(F.lit(1)).alias("order_count"))
 
 
-def orders_by_payment_method(orders: DataFrame) -> DataFrame:
-    return orders_by(orders, "payment_method")
+def orders_by_payment_method(orders: DataFrame, **choice: Unpack[OrderChoice]) -> DataFrame:
+    return orders_by(chosen_orders(orders, **choice), "payment_method")
 
 
-def orders_by_channel(orders: DataFrame) -> DataFrame:
+def orders_by_channel(orders: DataFrame, **choice: Unpack[OrderChoice]) -> DataFrame:
     """By the order's own channel, not the customer's device."""
-    return orders_by(orders, "channel")
+    return orders_by(chosen_orders(orders, **choice), "channel")
 
 
 def orders_by_status(orders: DataFrame) -> DataFrame:
     return orders_by(orders, "status")
 
 
-def average_order_value_day(orders: DataFrame, as_of: date | str) -> DataFrame:
+def average_order_value_day(orders: DataFrame, as_of: date | str, **choice: Unpack[OrderChoice]) -> DataFrame:
     """One row for one UTC day: order_count, revenue, aov (null when no order has a total)."""
     day = F.lit(as_of).cast("date")
     return (
-        orders.where(_utc_date() == day)
+        chosen_orders(orders, **choice).where(_utc_date() == day)
         .agg(
             F.count(F.lit(1)).alias("order_count"),
             cents_sum(F.col("total_amount")).alias("revenue"),
@@ -124,19 +163,9 @@ def _repeat_share(per_customer: DataFrame) -> DataFrame:
     ).withColumn("rate", F.try_divide(F.col("returning_customers"), F.col("customers")).cast("double"))
 
 
-def returning_customer_rate(orders: DataFrame) -> DataFrame:
+def returning_customer_rate(orders: DataFrame, **choice: Unpack[OrderChoice]) -> DataFrame:
     """Customers with two or more current orders ÷ customers with any; one row."""
-    return _repeat_share(_orders_per_customer(orders))
-
-
-def returning_customer_rate_range(
-    orders: DataFrame, start: datetime | str, end: datetime | str
-) -> DataFrame:
-    """The repeat-buyer share over orders created in [start, end)."""
-    in_range = orders.where(
-        (F.col("created_at") >= F.lit(start).cast("timestamp")) & (F.col("created_at") < F.lit(end).cast("timestamp"))
-    )
-    return _repeat_share(_orders_per_customer(in_range))
+    return _repeat_share(_orders_per_customer(chosen_orders(orders, **choice)))
 
 
 def returning_customer_rate_segment(customers: DataFrame) -> DataFrame:
@@ -242,10 +271,16 @@ def _with_iso_code(by_country: DataFrame, countries: DataFrame) -> DataFrame:
     return by_country.join(codes, "country", "left")
 
 
-def orders_by_country(orders: DataFrame, customers: DataFrame, countries: DataFrame) -> DataFrame:
-    """Orders by the customer's current country as stored, with its ISO code."""
+def _orders_per_country(orders: DataFrame, customers: DataFrame) -> DataFrame:
     joined = _per_customer_then_attribute(orders, customers, [], F.col("country"), "country")
-    counts = _rollup_money(joined, ["country"])
+    return _rollup_money(joined, ["country"]).select("country", "order_count")
+
+
+def orders_by_country(
+    orders: DataFrame, customers: DataFrame, countries: DataFrame, **choice: Unpack[OrderChoice]
+) -> DataFrame:
+    """Orders by the customer's current country as stored, with its ISO code."""
+    counts = _orders_per_country(chosen_orders(orders, **choice), customers)
     return _with_iso_code(counts, countries).select("country", "iso_code", "order_count")
 
 
@@ -293,18 +328,10 @@ def revenue_by(items: DataFrame, keys: list[str]) -> DataFrame:
     return items.groupBy(*keys).agg(cents_sum(F.col("line_total")).alias("revenue"))
 
 
-def revenue_by_category(items: DataFrame) -> DataFrame:
-    return revenue_by(items, ["category"])
-
-
-def lines_of_orders_with_status(items: DataFrame, orders: DataFrame, statuses=DEFAULT_STATUSES) -> DataFrame:
-    """Lines whose order's current status is one of `statuses` (exact text)."""
-    chosen = orders.where(F.col("status").isin(list(statuses))).select("order_id")
-    return items.join(chosen, "order_id", "left_semi")
-
-
-def revenue_by_category_statuses(items: DataFrame, orders: DataFrame, statuses=DEFAULT_STATUSES) -> DataFrame:
-    return revenue_by_category(lines_of_orders_with_status(items, orders, statuses))
+def revenue_by_category(
+    items: DataFrame, orders: DataFrame | None = None, **choice: Unpack[OrderChoice]
+) -> DataFrame:
+    return revenue_by(chosen_lines(items, orders, **choice), ["category"])
 
 
 def _lines_with_order(items: DataFrame, orders: DataFrame, order_columns: list[str]) -> DataFrame:
@@ -330,9 +357,35 @@ def category_mix_by_channel(items: DataFrame, orders: DataFrame) -> DataFrame:
     ).select("channel", "category", "revenue", "share")
 
 
-def price_vs_quantity(items: DataFrame) -> DataFrame:
+def price_vs_quantity(items: DataFrame, orders: DataFrame | None = None, **choice: Unpack[OrderChoice]) -> DataFrame:
     """Scatter points: lines per distinct (unit_price, quantity), prices as stored."""
-    return items.groupBy("unit_price", "quantity").agg(F.count(F.lit(1)).alias("line_count"))
+    lines = chosen_lines(items, orders, **choice)
+    return lines.groupBy("unit_price", "quantity").agg(F.count(F.lit(1)).alias("line_count"))
+
+
+def dashboard_table(orders: DataFrame, customers: DataFrame, items: DataFrame, as_of: date | str) -> DataFrame:
+    """All eight dashboard metrics in one long table: metric, its group columns, value.
+
+    Group columns that a metric doesn't have are null. `label` is the category, method, channel
+    or country. The two metrics without groups always have one row, with a null value if undefined.
+    """
+    groups = {"label": "string", "hour": "timestamp", "unit_price": "double", "quantity": "int"}
+
+    def rows(metric: str, result: DataFrame, value: str, **given: str) -> DataFrame:
+        columns = [(F.col(given[g]) if g in given else F.lit(None)).cast(t).alias(g) for g, t in groups.items()]
+        return result.select(F.lit(metric).alias("metric"), *columns, F.col(value).cast("double").alias("value"))
+
+    parts = [
+        rows("orders_per_hour", orders_per_hour(orders), "order_count", hour="hour"),
+        rows("revenue_by_category", revenue_by_category(items), "revenue", label="category"),
+        rows("average_order_value_day", average_order_value_day(orders, as_of), "aov"),
+        rows("returning_customer_rate", returning_customer_rate(orders), "rate"),
+        rows("orders_by_payment_method", orders_by_payment_method(orders), "order_count", label="payment_method"),
+        rows("orders_by_channel", orders_by_channel(orders), "order_count", label="channel"),
+        rows("orders_by_country", _orders_per_country(orders, customers), "order_count", label="country"),
+        rows("price_vs_quantity", price_vs_quantity(items), "line_count", unit_price="unit_price", quantity="quantity"),
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def top_products_by_revenue(items: DataFrame, n: int = 10) -> DataFrame:

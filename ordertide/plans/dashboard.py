@@ -7,6 +7,8 @@ metric reads, so a metric over orders never touches order lines.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.operators import metrics
@@ -17,6 +19,7 @@ from ordertide.sources import tables
 AOV_DAY = "2026-04-15"
 REPEAT_RANGE_START = "2026-03-01 00:00:00"
 REPEAT_RANGE_END = "2026-04-01 00:00:00"
+CHOSEN_AOV_DAY = "2026-03-15"
 
 
 def orders_per_hour(spark: SparkSession, root: str) -> DataFrame:
@@ -33,7 +36,7 @@ def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_by_category_statuses(spark: SparkSession, root: str) -> DataFrame:
     current = load_current(spark, root)
-    return metrics.revenue_by_category_statuses(current.items, current.orders)
+    return metrics.revenue_by_category(current.items, current.orders, statuses=metrics.DEFAULT_STATUSES)
 
 
 def revenue_by_category_summed_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -59,7 +62,7 @@ def returning_customer_rate_segment(spark: SparkSession, root: str) -> DataFrame
 def returning_customer_rate_range(
     spark: SparkSession, root: str, start: str = REPEAT_RANGE_START, end: str = REPEAT_RANGE_END
 ) -> DataFrame:
-    return metrics.returning_customer_rate_range(load_current(spark, root).orders, start, end)
+    return metrics.returning_customer_rate(load_current(spark, root).orders, start=start, end=end)
 
 
 def orders_by_payment_method(spark: SparkSession, root: str) -> DataFrame:
@@ -176,3 +179,27 @@ def catalog_price_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def unknown_products(spark: SparkSession, root: str) -> DataFrame:
     return metrics.unknown_products(load_current(spark, root).items, tables.read_catalog(spark, root))
+
+
+def filtered_dashboard(
+    spark: SparkSession,
+    root: str,
+    statuses: Sequence[str] | None = metrics.DEFAULT_STATUSES,
+    start: str | None = REPEAT_RANGE_START,
+    end: str | None = REPEAT_RANGE_END,
+    as_of: str = CHOSEN_AOV_DAY,
+) -> DataFrame:
+    """All eight dashboard metrics for chosen order statuses and creation dates, in one long table.
+
+    The chosen orders and lines feed several metrics each, so they are written once.
+    """
+    current = load_current(spark, root)
+    choice = {"statuses": statuses, "start": start, "end": end}
+    orders = metrics.chosen_orders(current.orders, **choice).select(
+        "order_id", "customer_id", "created_at", "channel", "payment_method", "total_amount"
+    )
+    orders = written(spark, orders, "chosen-orders")
+    items = current.items.select("order_id", "category", "line_total", "unit_price", "quantity")
+    if any(value is not None for value in choice.values()):
+        items = items.join(orders.select("order_id"), "order_id", "left_semi")
+    return metrics.dashboard_table(orders, current.customers, written(spark, items, "chosen-lines"), as_of)

@@ -189,3 +189,32 @@ UNKNOWN_PRODUCTS_SQL = _with_base(
 ORDER_COUNTS_BY_CHANNEL_PAYMENT_SQL = _with_base(
     "SELECT channel, payment_method, count(*) AS order_count FROM current_orders GROUP BY 1, 2"
 )
+
+_CHOSEN = (
+    ", o AS (SELECT * FROM current_orders WHERE status IN ('placed', 'paid') AND created_at >= "
+    "TIMESTAMPTZ '2026-03-01 00:00:00+00' AND created_at < TIMESTAMPTZ '2026-04-01 00:00:00+00'), "
+    "i AS (SELECT * FROM current_items WHERE order_id IN (SELECT order_id FROM o)) "
+)
+_NO_GROUP = "CAST(NULL AS VARCHAR) AS label, CAST(NULL AS TIMESTAMPTZ) AS hour, CAST(NULL AS DOUBLE) AS unit_price, " \
+    "CAST(NULL AS INTEGER) AS quantity"
+
+
+def _labelled(metric: str, label: str, value: str, source: str) -> str:
+    return (
+        f"SELECT '{metric}' AS metric, {label} AS label, NULL AS hour, NULL AS unit_price, NULL AS quantity, "
+        f"CAST({value} AS DOUBLE) AS value FROM {source} GROUP BY {label}"
+    )
+
+
+FILTERED_DASHBOARD_SQL = _with_base(_CHOSEN + " UNION ALL ".join([
+    f"SELECT 'average_order_value_day' AS metric, {_NO_GROUP}, {_MEAN} AS value FROM o WHERE {_DAY} = DATE '2026-03-15'",
+    f"SELECT 'returning_customer_rate', {_NO_GROUP}, CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE n >= 2)) / count(*) END "
+    "FROM (SELECT count(*) AS n FROM o WHERE customer_id IS NOT NULL GROUP BY customer_id)",
+    f"SELECT 'orders_per_hour', NULL, {_HOUR}, NULL, NULL, CAST(count(*) AS DOUBLE) FROM o GROUP BY {_HOUR}",
+    _labelled("revenue_by_category", "category", _CENTS_SUM.format(c="line_total"), "i"),
+    _labelled("orders_by_payment_method", "payment_method", "count(*)", "o"),
+    _labelled("orders_by_channel", "channel", "count(*)", "o"),
+    _labelled("orders_by_country", "country", "count(*)",
+              "(SELECT c.country FROM o LEFT JOIN current_customers c ON o.customer_id = c.customer_id)"),
+    "SELECT 'price_vs_quantity', NULL, NULL, unit_price, quantity, CAST(count(*) AS DOUBLE) FROM i GROUP BY unit_price, quantity",
+]))

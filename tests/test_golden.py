@@ -89,7 +89,7 @@ def test_revenue_by_category_options(spark, options, expected):
 
 
 def test_revenue_by_category_statuses(tables):
-    got = _as_dict(metrics.revenue_by_category_statuses(tables.items, tables.orders), "category", "revenue")
+    got = _as_dict(metrics.revenue_by_category(tables.items, tables.orders, statuses=["placed", "paid"]), "category", "revenue")
     assert got["Outdoor"] == pytest.approx(459.75)
 
 

@@ -33,6 +33,10 @@ PAIRS = {
     "stale_order_lines": (audit.stale_order_lines, audit_sql.STALE_ORDER_LINES_SQL),
     "repeated_product_lines": (audit.repeated_product_lines, audit_sql.REPEATED_PRODUCT_LINES_SQL),
 }
+for name in [
+    "customer_segment_changes", "order_lifecycle", "daily_revenue_restatement", "order_change_feed", "order_table_audit",
+]:
+    PAIRS[name] = (getattr(audit, name), getattr(audit_sql, name.upper() + "_SQL"))
 for name in [
     "orders_per_hour", "orders_per_hour_of_day", "revenue_by_category", "revenue_by_category_statuses",
     "revenue_by_category_summed_lines", "revenue_by_category_replace_stale", "average_order_value_day",
@@ -43,7 +47,7 @@ for name in [
     "orders_with_customers", "customer_lifetime_summary", "cancellation_rate_by_channel",
     "orders_per_customer_distribution", "first_order_cohorts", "top_products_by_revenue", "order_size_distribution",
     "order_totals_from_lines", "order_total_mismatch", "basket_product_pairs", "attach_catalog",
-    "catalog_price_drift", "unknown_products",
+    "catalog_price_drift", "unknown_products", "filtered_dashboard",
 ]:
     PAIRS[name] = (getattr(dashboard, name), getattr(dashboard_sql, name.upper() + "_SQL"))
 
@@ -52,7 +56,8 @@ ODD = [
     "order_rejects", "parse_order_messages", "merge_orders_snapshot", "merge_customers_snapshot",
     "merge_order_items_snapshot", "merge_order_items_summed_lines", "customer_attribute_history",
     "revenue_by_category", "orders_by_country", "channel_payment_country_cube", "order_total_mismatch",
-    "basket_product_pairs", "redelivery_report",
+    "basket_product_pairs", "redelivery_report", "customer_segment_changes", "order_lifecycle",
+    "daily_revenue_restatement", "order_change_feed", "order_table_audit", "filtered_dashboard",
 ]
 
 
