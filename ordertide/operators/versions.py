@@ -15,7 +15,7 @@ from ordertide.functions.money import CENTS, cents
 from ordertide.operators.merge import customer_candidates, latest_by_key, order_candidates
 from ordertide.operators.metrics import CANCELLED
 from ordertide.operators.sequence import next_row, previous_row, time_bucket
-from ordertide.schemas import POSITION_COLUMNS
+from ordertide.schemas import ARRIVAL_ORDER, POSITION_COLUMNS
 
 PLACED, PAID = "placed", "paid"
 
@@ -99,6 +99,20 @@ def daily_revenue_restatement(shop_orders: DataFrame, accepted: DataFrame) -> Da
     )
 
 
+def placed_waits(events: DataFrame) -> DataFrame:
+    """Per order, each stretch of consecutive events with status 'placed', at the event that starts it.
+
+    `ended_at` is the arrival of the next event with another status, null while there is none.
+    Takes one row per record; returns the starting events' rows.
+    """
+    bucket = time_bucket("kafka_ts")
+    with_previous = previous_row(events, ["order_id"], ARRIVAL_ORDER, ["status"], bucket)
+    before = F.col("previous")
+    turns = with_previous.where(before.isNull() | ~F.col("status").eqNullSafe(before["status"])).drop("previous")
+    with_next = next_row(turns, ["order_id"], ARRIVAL_ORDER, ["kafka_ts"], bucket)
+    return with_next.where(F.col("status") == PLACED).withColumn("ended_at", F.col("next")["kafka_ts"]).drop("next")
+
+
 def change_feed(
     stored: DataFrame, offered: DataFrame, keys: list[str], attributes: list[str], order_by: list[str] = POSITION_COLUMNS
 ) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.money import cents
 from ordertide.operators.merge import latest_by_key
-from ordertide.streaming.store import BatchStore, TableSpec
+from ordertide.streaming.store import BatchStore, Snapshot, TableSpec
 
 SUM_CENTS = "decimal(38,2)"
 
@@ -109,11 +109,11 @@ def _type(inc: Increment, column: str) -> str:
     return inc.types[column]
 
 
-def batch_delta(store: BatchStore, inc: Increment, changes: DataFrame) -> DataFrame:
-    """The change of one metric caused by one batch's changes to its source table."""
+def batch_delta(store: BatchStore, inc: Increment, changes: DataFrame, before: Snapshot) -> DataFrame:
+    """The change of one metric caused by one batch's changes to its source table as it was `before`."""
     spec = store.tables[inc.source]
     keys = changes.select(*spec.keys).distinct()
-    previous = store.table(inc.source, keys=keys)
+    previous = store.table(inc.source, keys=keys, at=before)
     current = latest_by_key(previous.unionByName(changes.select(*spec.columns)), spec.keys, spec.order_by)
     both = contributions(current, inc, 1).unionByName(contributions(previous, inc, -1))
     return both.groupBy(*inc.groups).agg(*[F.sum(n).cast(_type(inc, n)).alias(n) for n in inc.measures])

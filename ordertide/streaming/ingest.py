@@ -126,12 +126,14 @@ class OrderIngest:
                 changes.write.mode("errorifexists").parquet(self.store.batch_path(name, ref))
                 if self.after_table_written is not None:
                     self.after_table_written(name, ref.batch)
-            for metric in live_metrics_of(self.store):
+            metrics = live_metrics_of(self.store)
+            before = self.store.snapshot() if metrics else None
+            for metric in metrics:
                 inc = INCREMENTS[metric]
                 written = self.store.spark.read.schema(self.store.tables[inc.source].ddl).parquet(
                     self.store.batch_path(inc.source, ref)
                 )
-                delta = batch_delta(self.store, inc, written)
+                delta = batch_delta(self.store, inc, written, before)
                 delta.write.mode("errorifexists").parquet(self.store.batch_path(metric_table(metric), ref))
             newest = classified.where(F.col("reason").isNull()).agg(F.max("created_at").alias("t")).first()["t"]
             self.store.commit(ref, newest)
@@ -203,9 +205,10 @@ def write_order_tables(batch: DataFrame, batch_id: int, store_root: str, run: st
 
 
 def read_order_tables(spark: SparkSession, store_root: str) -> dict[str, DataFrame]:
-    """The current customers, orders, order_items and rejects of an order store."""
+    """The current customers, orders, order_items and rejects of an order store, all of one state."""
     store = order_store(spark, store_root)
-    return {name: store.table(name) for name in ("customers", "orders", "order_items", "rejects")}
+    at = store.snapshot()
+    return {name: store.table(name, at=at) for name in ("customers", "orders", "order_items", "rejects")}
 
 
 def read_current(spark: SparkSession, store_root: str, name: str) -> DataFrame:

@@ -25,16 +25,17 @@ MetricFn = Callable[["StoreTables"], DataFrame]
 
 
 class StoreTables:
-    """The current tables of a store, plus its rejects and arrivals, read lazily."""
+    """The tables of a store's present state, plus its rejects and arrivals, read lazily."""
 
     def __init__(self, store: BatchStore, countries: DataFrame | None = None):
         self._store = store
+        self._at = store.snapshot()
         self._cache: dict[str, DataFrame] = {}
         self.countries = countries
 
     def _get(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = self._store.table(name)
+            self._cache[name] = self._store.table(name, at=self._at)
         return self._cache[name]
 
     customers = property(lambda self: self._get("customers"))

@@ -14,8 +14,10 @@ committed attempt of each batch. Readers take the newest base plus the batches t
 a marker and keep the latest row per key by stream position, so a batch shows up in all
 tables at once or not at all, and results do not depend on how the stream was cut into
 batches. `run` is the checkpoint's query id, so a fresh checkpoint never mixes with the
-batches of an earlier run. `compact` folds committed batches into a new
-base version so reads stay proportional to the table, not to its history.
+batches of an earlier run. `compact` folds committed batches into a new base version and
+records the last folded batch of each run (a run commits its batches in order), so reads stay
+proportional to the table, not to its history. A `Snapshot` names one state of the store;
+tables read from the same snapshot always show the same batches.
 """
 
 from __future__ import annotations
@@ -95,6 +97,14 @@ def new_attempt(run: str, batch: int) -> BatchRef:
     return BatchRef(run, batch, uuid.uuid4().hex)
 
 
+class Snapshot(NamedTuple):
+    """One state of a store: a base version and the committed batches on top of it."""
+
+    version: str | None
+    folded: dict[str, int]
+    batches: list[BatchRef]
+
+
 class BatchStore:
     """A folder of keyed tables whose changes arrive as committed micro-batches.
 
@@ -128,9 +138,7 @@ class BatchStore:
     def commits(self) -> DataFrame:
         """One row per committed batch (its latest committed attempt)."""
         try:
-            markers = self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(
-                f"{self.root}/_commits"
-            )
+            markers = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
         return latest_by_key(markers, ["run", "batch"], ["committed_at", "attempt"])
@@ -151,13 +159,15 @@ class BatchStore:
         path = f"{self.root}/_commits/run={ref.run}/batch={ref.batch}/attempt={ref.attempt}"
         marker.coalesce(1).write.mode("errorifexists").json(path)
 
-    def _committed_batches(self, exclude_folded: bool = True) -> list[BatchRef]:
-        rows = self.commits().select("run", "batch", "attempt").collect()
-        refs = {BatchRef(r["run"], r["batch"], r["attempt"]) for r in rows}
-        if exclude_folded:
-            folded = self._folded_batches()
-            refs = {r for r in refs if (r.run, r.batch) not in folded}
-        return sorted(refs)
+    def snapshot(self) -> Snapshot:
+        """The present state of the store. Only batches since the last compaction are listed."""
+        version = self._base_version()
+        folded = {} if version is None else self._folded_batches(version)
+        recent = self.commits()
+        for run, last in folded.items():
+            recent = recent.where((F.col("run") != run) | (F.col("batch") > last))
+        rows = recent.select("run", "batch", "attempt").collect()
+        return Snapshot(version, folded, sorted(BatchRef(*row) for row in rows))
 
     # Base and compaction ------------------------------------------------------------
 
@@ -171,12 +181,10 @@ class BatchStore:
             return None
         return None if row is None else row["version"]
 
-    def _folded_batches(self) -> set[tuple[str, int]]:
-        version = self._base_version()
-        if version is None:
-            return set()
-        rows = self.spark.read.parquet(f"{self.root}/base/{version}/_folded").collect()
-        return {(r["run"], r["batch"]) for r in rows}
+    def _folded_batches(self, version: str) -> dict[str, int]:
+        """The last batch of each run that a base version contains."""
+        folded = self.spark.read.parquet(f"{self.root}/base/{version}/_folded")
+        return {r["run"]: r["last"] for r in folded.groupBy("run").agg(F.max("batch").alias("last")).collect()}
 
     def is_initialized(self) -> bool:
         return self._base_version() is not None
@@ -185,72 +193,54 @@ class BatchStore:
         """Write the starting tables once; later calls leave the store as it is."""
         if self.is_initialized():
             return
-        self._publish_base(starting, folded=[])
+        self._publish_base(starting, folded={})
 
-    def _publish_base(self, tables: dict[str, DataFrame], folded: list[tuple[str, int]]) -> None:
+    def _publish_base(self, tables: dict[str, DataFrame], folded: dict[str, int]) -> None:
         version = uuid.uuid4().hex
         for name, spec in self.tables.items():
             df = tables.get(name)
             if df is None:
                 df = self._empty(name)
             df.select(*spec.columns).write.mode("errorifexists").parquet(f"{self.root}/base/{version}/{name}")
-        self.spark.createDataFrame(folded, "run string, batch long").coalesce(1).write.mode("errorifexists").parquet(
+        self.spark.createDataFrame(list(folded.items()), "run string, batch long").coalesce(1).write.mode("errorifexists").parquet(
             f"{self.root}/base/{version}/_folded"
         )
         marker = self.spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("created_at"))
         marker.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_base/version={version}")
 
     def compact(self) -> None:
-        """Fold every committed batch into a new base version; nothing is deleted."""
-        committed = self._committed_batches(False)
-        folded = sorted(self._folded_batches() | {(r.run, r.batch) for r in committed})
-        # Every table folds exactly the batches listed here, so a batch committed while
-        # compacting stays outside the new base and is applied on top of it.
-        tables = {name: self.table(name, only=committed) for name in self.tables}
-        self._publish_base(tables, folded)
+        """Fold every committed batch into a new base version; nothing is deleted.
+
+        Every table folds the batches of one snapshot, so a batch committed while compacting
+        stays outside the new base and is applied on top of it.
+        """
+        at = self.snapshot()
+        if not at.batches:
+            return
+        folded = at.folded | {ref.run: ref.batch for ref in at.batches}
+        self._publish_base({name: self.table(name, at=at) for name in self.tables}, folded)
 
     # Reading ------------------------------------------------------------------------
 
     def _empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], self.tables[name].ddl)
 
-    def changes(self, name: str, extra: list[BatchRef] = (), only: list[BatchRef] | None = None) -> DataFrame | None:
-        """The union of the committed batches of one table (plus `extra` batches)."""
-        if only is None:
-            refs = self._committed_batches()
-        else:
-            folded = self._folded_batches()
-            refs = [r for r in only if (r.run, r.batch) not in folded]
-        refs = sorted(set(refs) | set(extra))
-        if not refs:
-            return None
-        paths = [self.batch_path(name, r) for r in refs]
-        return self.spark.read.schema(self.tables[name].ddl).parquet(*paths)
-
-    def table(
-        self,
-        name: str,
-        extra: list[BatchRef] = (),
-        only: list[BatchRef] | None = None,
-        keys: DataFrame | None = None,
-    ) -> DataFrame:
-        """The current state of one table: base plus committed batches, combined per key.
-
-        keys: restrict to these keys. The restriction is applied to every stored version
-        before they are combined, so a small key set is a broadcast filter on the scans and
-        the table itself is never shuffled.
+    def table(self, name: str, keys: DataFrame | None = None, at: Snapshot | None = None) -> DataFrame:
+        """The state of one table: base plus committed batches, combined per key.
+
+        keys: restrict to rows with these values of its columns (key columns of the table). The
+        restriction is applied to every stored version before they are combined, so a small key
+        set is a broadcast filter on the scans and the table itself is never shuffled.
+        at: the snapshot to read, the present one by default. Pass one to read several tables alike.
         """
         spec = self.tables[name]
-        version = self._base_version()
-        base = (
-            self.spark.read.schema(spec.ddl).parquet(f"{self.root}/base/{version}/{name}")
-            if version
-            else self._empty(name)
-        )
-        delta = self.changes(name, extra, only)
+        at = self.snapshot() if at is None else at
+        reader = self.spark.read.schema(spec.ddl)
+        base = reader.parquet(f"{self.root}/base/{at.version}/{name}") if at.version else self._empty(name)
+        delta = reader.parquet(*[self.batch_path(name, ref) for ref in at.batches]) if at.batches else None
         if keys is not None:
-            base = base.join(keys, spec.keys, "left_semi")
-            delta = None if delta is None else delta.join(keys, spec.keys, "left_semi")
+            base = base.join(keys, keys.columns, "left_semi")
+            delta = None if delta is None else delta.join(keys, keys.columns, "left_semi")
         if delta is None:
             return base.select(*spec.columns)
         union = base.select(*spec.columns).unionByName(delta.select(*spec.columns))

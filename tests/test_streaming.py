@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from ordertide.operators.audit import drop_redeliveries
 from ordertide.operators.parse import accepted_events, classify_messages, flatten_orders, one_per_record
 from ordertide.plans.current import current_tables, load_sources
+from ordertide.plans.audit_sql import UNPAID_ORDER_ALERTS_SQL
 from ordertide.sources import tables
-from ordertide.streaming import exports, late, live
+from ordertide.streaming import exports, late, live, unpaid
 from ordertide.streaming.ingest import read_current, read_live_metric, start_order_ingest
 from ordertide.streaming.source import read_file_stream
-from tests.oracle import normalised
+from tests.oracle import assert_same_rows, normalised
 
 
 def land(spark, root, landing, files):
@@ -101,7 +102,7 @@ def test_restart_after_a_stop_between_table_writes(spark, small, scratch, expect
         first.awaitTermination()
     # The half-written batch is not visible: orders and customers show the same batches.
     from ordertide.streaming.ingest import order_store
-    assert [r.batch for r in order_store(spark, store)._committed_batches()] == [0]
+    assert [r.batch for r in order_store(spark, store).snapshot().batches] == [0]
     start(None).awaitTermination()
     start(None).awaitTermination()
     for name, want in expected.items():
@@ -142,6 +143,16 @@ def test_redelivery_stream_equals_batch_rule(spark, small, scratch, landed):
     assert rows(exports.read_without_redeliveries(spark, out)) == rows(batch)
 
 
+def test_unpaid_order_alerts_do_not_depend_on_the_order_of_files(spark, small, scratch, landed):
+    store = f"{scratch}/unpaid"
+    for _ in range(2):
+        unpaid.start_unpaid_order_watch(read_file_stream(spark, landed, 1), store, {"availableNow": True},
+                                        compact_every=2).awaitTermination()
+    alerts = unpaid.read_unpaid_order_alerts(spark, store)
+    assert not alerts.isEmpty()
+    assert_same_rows(alerts, UNPAID_ORDER_ALERTS_SQL, small)
+
+
 def test_live_metrics_survive_a_failure_after_commit(spark, small, scratch):
     landing, store = land(spark, small, f"{scratch}/landing", 3), f"{scratch}/store"
     failed = []
@@ -251,8 +262,11 @@ def test_compaction_keeps_every_file_and_every_read(spark, small, scratch, expec
 
     before = files()
     order_store(spark, store_root).compact()
+    compacted = files()
+    assert before < compacted
+    assert order_store(spark, store_root).snapshot().batches == []
     order_store(spark, store_root).compact()
-    assert before <= files()
+    assert compacted == files()
     current = read_order_tables(spark, store_root)
     for name, want in expected.items():
         assert rows(current[name]) == want, name
