@@ -125,10 +125,13 @@ def search(index: DataFrame, phrases: Phrases, item_ids: list, near: int | None
             for row in range(batch.num_rows):
                 block, ends, terms, term_ends, positions = (
                     batch.column(0)[row].as_py(), *(batch.column(k)[row].values.to_numpy() for k in range(1, 5)))
-                starts = np.searchsorted(phrases.terms, terms.view(np.uint64))
-                lists = dict(zip(starts.tolist(), np.split(positions.astype(np.int64), term_ends[:-1])))
+                used = np.flatnonzero(np.isin(terms.view(np.uint64), phrases.terms))
+                numbers = np.searchsorted(phrases.terms, terms.view(np.uint64)[used])
+                sizes = np.diff(term_ends, prepend=0)[used]
                 count = np.zeros(len(phrases.terms), np.int64)
-                count[starts] = np.diff(term_ends, prepend=0)
+                count[numbers] = sizes
+                lists = {t: positions[end - n : end].astype(np.int64) for t, end, n in zip(
+                    numbers.tolist(), term_ends[used].tolist(), sizes.tolist())}
                 found = []
                 for rows, items in phrases.groups:
                     for k in np.flatnonzero((count[rows] > 0).all(axis=1)):
@@ -184,21 +187,26 @@ def item_terms(items: DataFrame, most: int = MOST_TERMS) -> np.ndarray | None:
     return terms
 
 
-def find_contamination(documents: DataFrame, items: DataFrame, window: int = 13, least_percent: int = 5) -> DataFrame:
+def find_contamination(
+    documents: DataFrame, items: DataFrame, window: int = 13, least_percent: int = 5,
+    part_words: int = PART_WORDS, most_terms: int = MOST_TERMS,
+) -> DataFrame:
     """How much of every document lies in passages of `window` words that test items contain.
 
     Returns one row per document: doc_id, n_words, n_hit (words inside any such passage),
     n_items, items_sha256 (of the items' ids, sorted as text and comma-joined), contaminated
     (at least `least_percent` percent of the words are hit) and item_ids. Items shorter than a
     window match as a whole. Null texts have no words; items with a null id count as hits only.
+    Items are searched in parts of about `part_words` words; the index holds all terms of the
+    documents if the items have more than `most_terms`.
     """
     spark = documents.sparkSession
     path = new_work_dir(spark, "postings")
-    postings = build_index(documents, item_terms(items))
+    postings = build_index(documents, item_terms(items, most_terms))
     postings.withColumn("block", F.monotonically_increasing_id()).write.parquet(path)
     index = spark.read.parquet(path)
     found = reduce(DataFrame.unionByName, (
-        search(index, Phrases(runs, window), ids) for ids, runs in item_parts(items)))
+        search(index, Phrases(runs, window), ids) for ids, runs in item_parts(items, part_words)))
     before = Window.partitionBy("block", "row").orderBy("first_word", "n", "item_id").rowsBetween(
         Window.unboundedPreceding, -1)
     end = F.col("first_word") + F.col("n")

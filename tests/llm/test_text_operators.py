@@ -74,7 +74,8 @@ def test_bad_lines_lose_a_text(spark):
     assert {r.doc_id: r.kept for r in lines.clean_lines(rows).collect()} == {1: True, 2: False}
 
 
-def test_contamination_equals_brute_force(spark, docs, nothing, texts):
+@pytest.mark.parametrize("limits", [{}, {"part_words": 5}, {"part_words": 5, "most_terms": 3}])
+def test_contamination_equals_brute_force(spark, docs, nothing, texts, limits):
     find = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+").findall
     items = [(1, prose(5, 30)), (2, "one"), (3, None), (4, "!!"), (None, prose(6, 20)), (10, prose(99, 20)), (10, prose(99, 20))]
     windows = collections.defaultdict(set)
@@ -83,7 +84,7 @@ def test_contamination_equals_brute_force(spark, docs, nothing, texts):
         size = min(13, len(words))
         for at in range(len(words) - size + 1 if size else 0):
             windows[tuple(words[at : at + size])].add(item)
-    found = contamination.find_contamination(docs, spark.createDataFrame(items, "item_id long, text string"))
+    found = contamination.find_contamination(docs, spark.createDataFrame(items, "item_id long, text string"), **limits)
     assert found.count() == len(texts)
     for r in found.collect():
         words, hit, own = find((texts[r.doc_id][1] or "").encode().lower()), set(), set()
