@@ -50,16 +50,30 @@ class PieceEncoder:
 
     def __init__(self, path: str, keep: Callable, spaces: bool):
         self.tokenizer, self.keep, self.spaces, self.known = Tokenizer.from_file(path), keep, spaces, {}
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.special = re.compile("|".join(
+            re.escape(t.content) for t in sorted(added, key=lambda t: -len(t.content))) or "(?!)")
+        self.special_alone = not any(t.lstrip or t.rstrip or t.single_word for t in added)
 
     def pieces(self, text: str) -> list[str]:
         if UNSURE_SPACE.search(text):
             return [text]
         if self.spaces:
-            return WITH_SPACES.findall(text)
+            if not self.special.search(text):
+                return WITH_SPACES.findall(text)
+            return self.around_special(text) if self.special_alone else [text]
         if JOINING_MARK.search(text):
             return text.split()
         return text.lower().split() if text.isascii() else text.encode().lower().decode().split()
 
+    def around_special(self, text: str) -> list[str]:
+        """Special strings, and the pieces between them: white space before one ends a segment."""
+        out, at = [], 0
+        for match in self.special.finditer(text):
+            out += [*WITH_SPACES.findall(text[at : match.start()]), match.group()]
+            at = match.end()
+        return out + WITH_SPACES.findall(text[at:])
+
     def learn(self, pieces: set[str]) -> None:
         """Encode pieces and remember them, after forgetting the others if there are too many."""
         if len(self.known) + len(pieces) > MOST_KEPT:

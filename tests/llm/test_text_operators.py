@@ -157,6 +157,15 @@ def test_token_counts_and_pieces(docs, texts):
         assert end <= 512
 
 
+def test_white_space_around_special_strings_is_counted_as_in_whole_texts(spark):
+    # Made-up joined texts.
+    rows = ["a\n\n<|endoftext|>b", "a  <|endoftext|>  b", "<|endoftext|><|endoftext|>\n\n", " \n <|endoftext|>\n\n\nc. <|endoftext", "x <|endoftext|>."]
+    whole = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(rows)], SCHEMA)
+    counts = {r.doc_id: r.n_tokens for r in tokens.count_tokens(docs, tokenizer("byte_bpe_50k.json")).collect()}
+    assert counts == {i: len(whole.encode(t, add_special_tokens=False).ids) for i, t in enumerate(rows)}
+
+
 def test_conversations_read_back(spark):
     # Made-up chat turns, some with control strings.
     rows = [(1, 1, "assistant", " <|endoftext|>\\| <| x\n"), (1, 0, "user", "\n é 😀"), (1, 2, "assistant", None),
