@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in stages that each write their result.
 
 Each stage takes (spark, docs, root), where root is the folder of the label and benchmark tables,
-and returns documents again; the last returns their places in training sequences.
+and returns documents again; the last returns their places in training sequences. A stage that
+must tell rows apart numbers them in the column ROW, which later stages use again.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from ordertide.llm import contamination, fingerprints, packing, substrings, toxi
 from ordertide.llm.queries import table, tokenizer_file
 from ordertide.session import new_work_dir
 
+ROW = "__row"
+
 
 def _stored(frame: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(frame.sparkSession, name)
@@ -20,25 +23,32 @@ def _stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents with a stored number in ROW that no two rows share."""
+    if ROW in docs.columns:
+        return docs
+    return _stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents with a toxicity score of 0.5 or more."""
     documents, labels = table(spark, root, "documents"), table(spark, root, "labels")
-    scored = toxicity.score(docs.withColumn("__row", F.struct("*")), toxicity.train_on_labels(documents, labels))
-    return scored.where("score < 0.5").select("__row.*")
+    scored = toxicity.score(docs.withColumn("__doc", F.struct("*")), toxicity.train_on_labels(documents, labels))
+    return scored.where("score < 0.5").select("__doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = _stored(fingerprints.group_near_duplicates(docs), "near-duplicates")
-    others = _stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
-    kept = docs.join(others, "doc_id", "left_anti")
-    repeated = _stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    if repeated.isEmpty():
-        return kept
-    again = F.col("doc_id").eqNullSafe(F.col("__id"))
-    repeated = repeated.withColumnRenamed("doc_id", "__id")
-    return kept.join(repeated, again, "left_anti").unionByName(
-        kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id"]))
+    """Keep the document with the smallest id of each group of near copies.
+
+    Rows are told apart by their own numbers, so others with the same or no doc_id stay.
+    """
+    rows = _numbered(docs)
+    groups = _stored(fingerprints.group_near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text")), "near-duplicates")
+    groups = groups.select(F.col("doc_id").alias(ROW), "component_id")
+    place = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", ROW)
+    first = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(place)[ROW].alias(ROW))
+    others = _stored(groups.select(ROW).join(first, ROW, "left_anti"), "near-copies")
+    return rows.join(others, ROW, "left_anti").select(*rows.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -50,8 +60,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents of which a twentieth or more repeats benchmark items."""
-    found = contamination.find_contamination(docs, table(spark, root, "benchmark"))
-    return docs.join(_stored(found.where("contaminated").select("doc_id").distinct(), "contaminated"), "doc_id", "left_anti")
+    rows = _numbered(docs)
+    found = contamination.find_contamination(rows.select(F.col(ROW).alias("doc_id"), "text"), table(spark, root, "benchmark"))
+    others = _stored(found.where("contaminated").select(F.col("doc_id").alias(ROW)), "contaminated")
+    return rows.join(others, ROW, "left_anti").select(*rows.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

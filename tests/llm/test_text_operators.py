@@ -9,6 +9,7 @@ import re
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ordertide.llm import chat, contamination, fingerprints, lines, packing, shards, substrings, tokens, toxicity, warc
 
 SCHEMA = "doc_id long, text string, score string"
@@ -139,6 +140,18 @@ def test_shared_passages_are_cut_from_later_documents(docs, texts, nothing):
     assert substrings.repeated_passages(nothing).count() == 0
 
 
+def test_stages_tell_rows_with_the_same_or_no_id_apart(spark, scratch):
+    a, b, c, d, e, item = (prose(k, 90) for k in range(200, 206))
+    rows = [(None, a), (None, b), (7, c), (7, d), (3, d), (None, d), (9, e), (None, item)]
+    docs = spark.createDataFrame([(i, t, "") for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch)
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, a), (None, b), (7, c), (3, d), (9, e), (None, item)}
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(scratch + "/benchmark.parquet")
+    for rest in (kept, kept.drop(corpus_pipeline.ROW)):
+        clean = corpus_pipeline.drop_contaminated(spark, rest, scratch)
+        assert {(r.doc_id, r.text) for r in clean.collect()} == {(None, a), (None, b), (7, c), (3, d), (9, e)}
+
+
 def test_token_counts_and_pieces(docs, texts):
     whole = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     for r in tokens.count_tokens(docs, tokenizer("byte_bpe_50k.json")).collect():
