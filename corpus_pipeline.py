@@ -53,9 +53,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that an earlier document has already; documents without any stay as they are."""
-    passages = _stored(substrings.repeated_passages(docs), "passages")
-    cut = substrings.remove_passages(docs, passages)
-    return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    rows = _numbered(docs)
+    passages = _stored(substrings.repeated_passages(rows, row=ROW), "passages")
+    cut = substrings.remove_passages(rows, passages, ROW)
+    return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(*rows.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

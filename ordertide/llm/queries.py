@@ -29,7 +29,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of documents that an earlier document, or place, has already."""
-    return substrings.repeated_passages(table(spark, root, "documents")).drop("text_key")
+    return substrings.repeated_passages(table(spark, root, "documents")).drop("text_key", "row")
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

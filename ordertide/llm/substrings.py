@@ -3,7 +3,7 @@
 A gear rolling hash runs over the bytes of each text. A chunk ends at the word whose hash value
 is the lowest among its neighbours, so boundaries follow the content: after an insertion they
 fall in step again within a few words. Chunks are compared by digest. The first occurrence of a
-chunk (lowest doc_id, then position) stays. Later ones are removed where they form an unbroken
+chunk (lowest doc_id, then row and position) stays. Later ones are removed where they form an unbroken
 passage of at least `least_words` words. A shared passage loses a few words at either end to
 chunks that reach beyond it, so ask for less than the length that must be caught: with the
 default, passages of 50 words and more are found.
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.llm.words import NON_SPACE_BYTES, joined, sequence_hash, slices, words_of
@@ -47,12 +47,12 @@ def chunk_ends(values: np.ndarray, text: np.ndarray) -> np.ndarray:
     return np.flatnonzero(lowest)
 
 
-def chunk_documents(documents: DataFrame) -> DataFrame:
-    """doc_id, text_key, and for each chunk its digest, word count and byte range in the text."""
+def chunk_documents(documents: DataFrame, row: Column) -> DataFrame:
+    """row, doc_id, text_key, and for each chunk its digest, word count and byte range in the text."""
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or b"" for t in batch.column(2).cast(pa.binary()).to_pylist()]
+            texts = [t or b"" for t in batch.column(3).cast(pa.binary()).to_pylist()]
             for first, last in slices(np.array([len(t) for t in texts])):
                 buffer, text_ends = joined(texts[first:last])
                 words = words_of(buffer, text_ends, NON_SPACE_BYTES)
@@ -66,19 +66,23 @@ def chunk_documents(documents: DataFrame) -> DataFrame:
                     digest, (end - start).astype(np.int32), (words.start[start] - base).astype(np.int32),
                     (words.end[end - 1] - base).astype(np.int32))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[first:last], batch.column(1)[first:last], *lists],
-                    names=["doc_id", "text_key", "digests", "n_words", "starts", "ends"])
+                    [*(batch.column(k)[first:last] for k in range(3)), *lists],
+                    names=["row", "doc_id", "text_key", "digests", "n_words", "starts", "ends"])
 
-    return documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        chunks, "doc_id bigint, text_key bigint, digests array<bigint>, n_words array<int>, starts array<int>, ends array<int>")
+    rows = documents.select(
+        row.cast("long").alias("row"), F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
+    return rows.mapInArrow(
+        chunks, "row bigint, doc_id bigint, text_key bigint, "
+        "digests array<bigint>, n_words array<int>, starts array<int>, ends array<int>")
 
 
-def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS, row: str | None = None) -> DataFrame:
     """Passages of later documents, or further on in the same one, that stand elsewhere already.
 
     Returns doc_id, start and end (byte range in the UTF-8 text), n_words, kept_doc_id (the
-    document that keeps the passage's first chunk) and text_key. Null and blank texts have no
-    passages. Rows that share a doc_id are one document in which their texts lie side by side.
+    document that keeps the passage's first chunk), text_key and row. Null and blank texts have no
+    passages. Rows that share a doc_id, or have none, are compared like different documents.
+    `row` names a stored column that numbers the rows; without it they are numbered here.
     """
     spark = documents.sparkSession
 
@@ -87,16 +91,18 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> D
         frame.write.parquet(path)
         return spark.read.parquet(path)
 
-    chunked = stored(chunk_documents(documents).withColumn("row", F.monotonically_increasing_id()), "chunks")
-    place = F.struct("doc_id", "at")
+    chunked = stored(chunk_documents(documents, F.col(row) if row else F.monotonically_increasing_id()), "chunks")
+    place = F.struct("doc_id", "row", "at")
     known = stored(
-        chunked.select("doc_id", F.posexplode("digests").alias("at", "digest"))
+        chunked.select("doc_id", "row", F.posexplode("digests").alias("at", "digest"))
         .groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-        .select("digest", F.col("first.doc_id").alias("kept_doc_id"), F.col("first.at").alias("kept_at")), "repeated")
+        .select(
+            "digest", F.col("first.doc_id").alias("kept_doc_id"), F.col("first.row").alias("kept_row"),
+            F.col("first.at").alias("kept_at")), "repeated")
     later = (
-        chunked.select("row", "doc_id", F.posexplode("digests").alias("at", "digest"))
+        chunked.select("row", F.posexplode("digests").alias("at", "digest"))
         .join(known, "digest")
-        .where(~(F.col("doc_id").eqNullSafe(F.col("kept_doc_id")) & (F.col("at") == F.col("kept_at"))))
+        .where((F.col("row") != F.col("kept_row")) | (F.col("at") != F.col("kept_at")))
     )
     run = F.col("at") - F.row_number().over(Window.partitionBy("row").orderBy("at"))
     passages = later.select("row", "at", "kept_doc_id", run.alias("run")).groupBy("row", "run").agg(
@@ -106,17 +112,20 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> D
         passages.join(chunked.select("row", "doc_id", "text_key", "n_words", "starts", "ends"), "row")
         .select(
             "doc_id", F.get("starts", F.col("first")).alias("start"), F.get("ends", F.col("last")).alias("end"),
-            F.aggregate(inside, F.lit(0).cast("long"), lambda n, x: n + x).alias("n_words"), "kept_doc_id", "text_key")
+            F.aggregate(inside, F.lit(0).cast("long"), lambda n, x: n + x).alias("n_words"), "kept_doc_id", "text_key", "row")
         .where(F.col("n_words") >= least_words)
     )
 
 
-def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
+def remove_passages(documents: DataFrame, passages: DataFrame, row: str | None = None) -> DataFrame:
     """The documents without the given byte ranges; texts without any keep every byte.
 
-    Removed passages leave a line break. Other columns stay as they are.
+    Removed passages leave a line break. Other columns stay as they are. `row` is the column that
+    was given to repeated_passages. Without it rows are known by doc_id and text: if rows may share
+    both, give it, or the copy that should stay is cut too.
     """
-    cuts = passages.groupBy(F.col("doc_id").alias("__doc"), F.col("text_key").alias("__key")).agg(
+    keys = [F.col("row").alias("__own")] if row else [F.col("doc_id").alias("__doc"), F.col("text_key").alias("__key")]
+    cuts = passages.groupBy(*keys).agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias("__cuts"))
 
     data, size = F.encode("text", "UTF-8"), F.octet_length("text")
@@ -126,6 +135,9 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
         return F.btrim(F.decode(F.substring(data, after + 1, F.coalesce(F.get("__cuts", i)["start"], size) - after), "UTF-8"), F.lit(" \t\n\x0b\f\r"))
 
     parts = F.filter(F.transform(F.sequence(F.lit(0), F.size("__cuts")), part), lambda p: p != "")
-    same = documents["doc_id"].eqNullSafe(F.col("__doc")) & (F.xxhash64(documents["text"]) == F.col("__key"))
+    if row:
+        same = documents[row] == F.col("__own")
+    else:
+        same = documents["doc_id"].eqNullSafe(F.col("__doc")) & (F.xxhash64(documents["text"]) == F.col("__key"))
     shortened = F.when(F.col("__cuts").isNull(), F.col("text")).otherwise(F.array_join(parts, "\n"))
-    return documents.join(cuts, same, "left").withColumn("text", shortened).drop("__doc", "__key", "__cuts")
+    return documents.join(cuts, same, "left").withColumn("text", shortened).drop("__own", "__doc", "__key", "__cuts")

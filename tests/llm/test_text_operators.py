@@ -140,6 +140,15 @@ def test_shared_passages_are_cut_from_later_documents(docs, texts, nothing):
     assert substrings.repeated_passages(nothing).count() == 0
 
 
+def test_one_of_many_rows_without_id_keeps_a_shared_opening(spark, scratch):
+    opening = prose(300, 60)
+    rows = [(None, opening + "\n" + prose(k, 40), 0) for k in (301, 302, 303, 303)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    assert substrings.repeated_passages(docs).count() == 3
+    cut = [r.text for r in corpus_pipeline.drop_repeated_passages(spark, docs, scratch).collect()]
+    assert sum(opening in t for t in cut) == sum(prose(303, 40)[-200:] in t for t in cut) == 1
+
+
 def test_stages_tell_rows_with_the_same_or_no_id_apart(spark, scratch):
     a, b, c, d, e, item = (prose(k, 90) for k in range(200, 206))
     rows = [(None, a), (None, b), (7, c), (7, d), (3, d), (None, d), (9, e), (None, item)]
