@@ -8,9 +8,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordertide.llm import (
-    chat, contamination, fingerprints, lines, packing, shards, substrings, tokens, toxicity, warc,
+    alignment, chat, contamination, fingerprints, lines, mixing, packing, shards, substrings, tokens, toxicity, warc,
+    whitening,
 )
 
 
@@ -72,3 +74,26 @@ def page_captures(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its fingerprint and the group of near copies it belongs to."""
     return fingerprints.group_near_duplicates(table(spark, root, "documents"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words a mix of one and a half times all documents takes of each of them."""
+
+    def weights(sources: DataFrame) -> DataFrame:
+        """5, 2 and 1 in turn, in the order of the sources' names."""
+        return sources.withColumn("weight", F.get(F.array(*map(F.lit, (5, 2, 1))), (F.col("number") % 3).cast("int")))
+
+    plan = mixing.plan_mix(table(spark, root, "documents"), weights)
+    return plan.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the 32 leading components of all of them, with unit variance."""
+    whitened = whitening.whiten(table(spark, root, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer agree on every document."""
+    return alignment.align_tokenizers(
+        table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
