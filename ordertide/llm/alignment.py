@@ -12,6 +12,7 @@ corpus-wide counts, not every occurrence.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -53,8 +54,34 @@ def byte_level_bytes() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(others)}
 
 
+class Encodings:
+    """Token ids of numbered pieces under one tokenizer, one after the other."""
+
+    def __init__(self, token_bytes: list[bytes]):
+        self.token_bytes = token_bytes
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def add(self, encoded: list[list[int]], pieces: list[bytes]) -> np.ndarray:
+        """Append the ids of more pieces. Returns which pieces their tokens spell exactly."""
+        flat = list(chain.from_iterable(encoded))
+        spelled = b"".join(map(self.token_bytes.__getitem__, flat))
+        exact = np.ones(len(pieces), bool)
+        if spelled != b"".join(pieces):
+            exact[:] = [b"".join(map(self.token_bytes.__getitem__, e)) == p for e, p in zip(encoded, pieces)]
+        ends = self.ends[-1] + np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+        self.ids, self.ends = np.concatenate([self.ids, np.array(flat, np.int32)]), np.concatenate([self.ends, ends])
+        return exact
+
+    def of_texts(self, pieces: np.ndarray, text_ends: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
+        """One list of ids for each text, given the numbers of all texts' pieces; also the ids of all."""
+        start, sizes = self.ends[pieces], self.ends[pieces + 1] - self.ends[pieces]
+        total = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.repeat(start - total[:-1], sizes) + np.arange(total[-1])]
+        return pa.ListArray.from_arrays(pa.array(total[np.concatenate([[0], text_ends])], pa.int32()), pa.array(ids)), ids
+
+
 class TwoTokenizers:
-    """Ids of text pieces under both tokenizers; frequent pieces are encoded once per worker."""
+    """Both tokenizers' ids of texts. Pieces that come again are encoded once, within a bounded memory."""
 
     def __init__(self, byte_level: str, pieces: str):
         self.first = Tokenizer.from_file(byte_level)
@@ -65,8 +92,7 @@ class TwoTokenizers:
         for token, number in self.first.get_vocab(with_added_tokens=False).items():
             self.bytes_a[number] = bytes(byte_of[c] for c in token)
         self.bytes_b = [self._piece_bytes(k) for k in range(self.second.get_piece_size())]
-        self.known: dict[str, tuple[bytes, bytes] | None] = {}
-        self.kept = 0
+        self.forget()
 
     def _piece_bytes(self, number: int) -> bytes:
         piece = self.second.id_to_piece(number)
@@ -74,31 +100,42 @@ class TwoTokenizers:
             return bytes([int(piece[1:-1], 16)])
         return piece.replace("▁", " ").encode()
 
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.exact = np.zeros(0, bool)
+        self.both = Encodings(self.bytes_a), Encodings(self.bytes_b)
+        self.kept = 0
+
     def learn(self, pieces: list[str]) -> None:
-        """Encode pieces, each of which begins with a space. None marks those whose tokens spell something else."""
+        """Encode and number pieces, each of which begins with a space."""
         for first, last in slices(np.array([len(p) for p in pieces]), BLOCK_BYTES // 8):
             own = pieces[first:last]
-            encoded = self.first.encode_batch_fast(own, add_special_tokens=False)
-            for piece, a, b in zip(own, encoded, self.second.encode([p[1:] for p in own], num_threads=1)):
-                # The second tokenizer puts a space before every text but the empty one.
-                b = b or [self.second.piece_to_id("▁")]
-                data = piece.encode()
-                same = b"".join(map(self.bytes_a.__getitem__, a.ids)) == data == b"".join(map(self.bytes_b.__getitem__, b))
-                self.known[piece] = (np.array(a.ids, "<i4").tobytes(), np.array(b, "<i4").tobytes()) if same else None
-                self.kept += 100 + 5 * len(piece)
-
-    def encode(self, texts: list[str | None]) -> list[tuple[bytes, bytes]]:
-        """Both tokenizers' ids of a space and each text, as 32-bit integers; nothing where they differ in bytes."""
+            data = [p.encode() for p in own]
+            a = [e.ids for e in self.first.encode_batch_fast(own, add_special_tokens=False)]
+            # The second tokenizer puts a space before every text but the empty one.
+            space = [self.second.piece_to_id("▁")]
+            b = [ids or space for ids in self.second.encode([p[1:] for p in own], num_threads=1)]
+            exact = self.both[0].add(a, data) & self.both[1].add(b, data)
+            self.known.update(zip(own, range(len(self.exact), len(self.exact) + len(own))))
+            self.exact = np.concatenate([self.exact, exact])
+            self.kept += sum(map(len, data)) + 100 * len(own)
+
+    def encode(self, texts: list[str | None]) -> list[tuple[pa.ListArray, np.ndarray]]:
+        """For each tokenizer the ids of a space and each text, as lists and in one array.
+
+        Texts are left without ids where one of the tokenizers spells something else.
+        """
         if self.kept > MOST_KEPT_BYTES:
-            self.known.clear()
-            self.kept = 0
+            self.forget()
         split = [pieces_of(t) if t else [] for t in texts]
         self.learn([p for p in set(chain.from_iterable(split)) if p not in self.known])
-        out = []
-        for pieces in split:
-            found = list(map(self.known.__getitem__, pieces))
-            out.append((b"", b"") if None in found else (b"".join(f[0] for f in found), b"".join(f[1] for f in found)))
-        return out
+        sizes = np.array([len(p) for p in split])
+        numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64, sizes.sum())
+        owner = np.repeat(np.arange(len(texts)), sizes)
+        failed = np.zeros(len(texts), bool)
+        failed[owner[~self.exact[numbers]]] = True
+        sizes[failed] = 0
+        return [side.of_texts(numbers[~failed[owner]], np.cumsum(sizes)) for side in self.both]
 
 
 def pieces_of(text: str) -> list[str]:
@@ -111,7 +148,8 @@ def pieces_of(text: str) -> list[str]:
 
 @lru_cache(maxsize=1)
 def two_tokenizers(byte_level: str, pieces: str) -> TwoTokenizers:
-    """The worker's tokenizers, kept between its tasks."""
+    """The worker's tokenizers, kept between its tasks. A task has one core, so more threads would only cost."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return TwoTokenizers(byte_level, pieces)
 
 
@@ -163,16 +201,12 @@ def group_digests(links: pa.Table, ids: tuple[np.ndarray, np.ndarray], ends: np.
     return [sha256(data[low : high - 1]).hexdigest() if high > low else "" for low, high in zip(at, at[1:])]
 
 
-def _lists(parts: list[bytes]) -> tuple[pa.ListArray, np.ndarray]:
-    ids = np.frombuffer(b"".join(parts), "<i4")
-    offsets = np.concatenate([[0], np.cumsum([len(p) // 4 for p in parts])])
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)), ids
-
-
-def align_block(doc_ids: pa.Array, encoded: list[tuple[bytes, bytes]], sizes: tuple[pa.Array, pa.Array]) -> pa.RecordBatch:
+def align_block(
+    doc_ids: pa.Array, encoded: list[tuple[pa.ListArray, np.ndarray]], sizes: tuple[pa.Array, pa.Array]
+) -> pa.RecordBatch:
     """One row with the documents' own results, and their links for the corpus-wide counts."""
-    (first, ids_a), (second, ids_b) = (_lists([e[k] for e in encoded]) for k in (0, 1))
-    links, n = align(first, second, sizes), len(encoded)
+    (first, ids_a), (second, ids_b) = encoded
+    links, n = align(first, second, sizes), len(doc_ids)
     doc = links["doc"].to_numpy()
     n_a, n_b = (np.diff(x.offsets.to_numpy()) for x in (first, second))
     groups = np.bincount(doc[(links["ends_a"].to_numpy() & links["ends_b"].to_numpy())], minlength=n)
