@@ -2,11 +2,12 @@
 
 Texts are split where no token can cross, which also bounds the work on a long text. The same
 piece occurs in many texts, so each worker encodes a piece once, in batches of about equal
-bytes, and keeps what it needs of the result: a count, or the ids.
+bytes, and keeps what it needs of the result: a count, or the ids. What it keeps is bounded in bytes.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -20,7 +21,8 @@ from tokenizers import Tokenizer
 
 from ordertide.llm.words import slices
 
-MOST_KEPT = 1_000_000
+#: Most bytes that remembered pieces take, and about how many each takes beside its text.
+MOST_KEPT, PIECE_COST = 160_000_000, 170
 BATCH_BYTES = 250_000
 
 #: For byte-level vocabularies: a space belongs to the word after it, other white space is apart.
@@ -43,13 +45,17 @@ def pack_ids(ids: list[int]) -> bytes:
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece and remembers `keep(ids)` of up to MOST_KEPT pieces.
+    """Encodes texts piece by piece and remembers `keep(ids)` of pieces of up to MOST_KEPT bytes.
+
+    When the pieces in use reach half of that, they become the older ones, and the older ones that
+    weren't used in the meantime are forgotten.
 
     spaces: whether the vocabulary has tokens for white space. If not, it also ignores case.
     """
 
     def __init__(self, path: str, keep: Callable, spaces: bool):
         self.tokenizer, self.keep, self.spaces, self.known = Tokenizer.from_file(path), keep, spaces, {}
+        self.older, self.kept = {}, 0
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.special = re.compile("|".join(
             re.escape(t.content) for t in sorted(added, key=lambda t: -len(t.content))) or "(?!)")
@@ -75,30 +81,35 @@ class PieceEncoder:
         return out + WITH_SPACES.findall(text[at:])
 
     def learn(self, pieces: set[str]) -> None:
-        """Encode pieces and remember them, after forgetting the others if there are too many."""
-        if len(self.known) + len(pieces) > MOST_KEPT:
-            self.known.clear()
+        """Remember pieces: older ones as they were, others after encoding them."""
+        again = pieces.intersection(self.older)
+        self.known.update(zip(again, map(self.older.pop, again)))
+        pieces = pieces - again
         closed = {p: m.groups() for p in pieces if (m := CLOSED_WORD.fullmatch(p))}
         todo = list(set(chain(pieces.difference(closed), *closed.values())).difference(self.known))
         for first, last in slices(np.array([len(p) for p in todo]), BATCH_BYTES):
             encoded = self.tokenizer.encode_batch_fast(todo[first:last], add_special_tokens=False)
             self.known.update(zip(todo[first:last], (self.keep(e.ids) for e in encoded)))
         self.known.update((p, self.known[word] + self.known[marks]) for p, (word, marks) in closed.items())
+        new = [*again, *todo, *closed]
+        self.kept += sum(map(len, new)) + PIECE_COST * len(new)
 
     def encode(self, texts: list[str]) -> Iterator[list]:
         """What is kept of the pieces of each text, in order."""
         for first, last in slices(np.array([len(t) for t in texts])):
             split = [self.pieces(t) for t in texts[first:last]]
-            distinct = set(chain.from_iterable(split))
-            if missing := distinct.difference(self.known):
-                self.learn(distinct if len(self.known) + len(missing) > MOST_KEPT else missing)
+            if self.kept > MOST_KEPT // 2:
+                self.older, self.known, self.kept = self.known, {}, 0
+            if missing := set(chain.from_iterable(split)).difference(self.known):
+                self.learn(missing)
             for pieces in split:
                 yield list(map(self.known.__getitem__, pieces))
 
 
 @lru_cache(maxsize=2)
 def piece_encoder(path: str, keep: Callable, spaces: bool) -> PieceEncoder:
-    """The worker's encoder, kept between its tasks."""
+    """The worker's encoder, kept between its tasks. A task has one core, so more threads would only cost."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return PieceEncoder(path, keep, spaces)
 
 

@@ -102,11 +102,22 @@ def train(rows: DataFrame, prior: float) -> Classifier:
     table = np.zeros(1 << BUCKETS, np.uint16)
     if not texts[True] or not texts[False]:
         return Classifier(table, np.zeros(0), float(np.log(prior / (1 - prior))))
-    share = {kind: np.bincount(np.concatenate(t), minlength=1 << BUCKETS) / len(t) for kind, t in texts.items()}
+    # Only sequences of confirmed texts can be typical of them.
+    seen = np.unique(np.concatenate(texts[True]))
+
+    def share_of(kind: bool) -> np.ndarray:
+        count = np.zeros(len(seen), np.int64)
+        for buckets in texts[kind]:
+            at = np.searchsorted(seen, buckets)
+            at[at == len(seen)] = 0
+            count[at[seen[at] == buckets]] += 1
+        return count / len(texts[kind])
+
+    share = {kind: share_of(kind) for kind in texts}
     spread = np.sqrt((share[False] + 1 / len(texts[False])) * (1 / len(texts[True]) + 1 / len(texts[False])))
     lift = (share[True] - share[False]) / spread
     chosen = np.argsort(-lift, kind="stable")[:MOST_FEATURES]
-    chosen = chosen[lift[chosen] > 4]
+    chosen = seen[chosen[lift[chosen] > 4]]
     table[chosen] = np.arange(1, len(chosen) + 1)
 
     def matrix(texts: list[np.ndarray]) -> np.ndarray:
