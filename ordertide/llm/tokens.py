@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from ordertide.llm.words import slices
 
 #: Most bytes that remembered pieces take, and about how many each takes beside its text.
-MOST_KEPT, PIECE_COST = 160_000_000, 170
+MOST_KEPT, PIECE_COST = 80_000_000, 170
 BATCH_BYTES = 250_000
 
 #: For byte-level vocabularies: a space belongs to the word after it, other white space is apart.
