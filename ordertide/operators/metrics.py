@@ -266,7 +266,7 @@ def _rollup_money(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _with_iso_code(by_country: DataFrame, countries: DataFrame) -> DataFrame:
+def with_iso_code(by_country: DataFrame, countries: DataFrame) -> DataFrame:
     codes = countries.select(F.col("code").alias("country"), "iso_code")
     return by_country.join(codes, "country", "left")
 
@@ -281,13 +281,13 @@ def orders_by_country(
 ) -> DataFrame:
     """Orders by the customer's current country as stored, with its ISO code."""
     counts = _orders_per_country(chosen_orders(orders, **choice), customers)
-    return _with_iso_code(counts, countries).select("country", "iso_code", "order_count")
+    return with_iso_code(counts, countries).select("country", "iso_code", "order_count")
 
 
 def revenue_by_country(orders: DataFrame, customers: DataFrame, countries: DataFrame) -> DataFrame:
     joined = _per_customer_then_attribute(orders, customers, [], F.col("country"), "country")
     sums = _rollup_money(joined, ["country"])
-    return _with_iso_code(sums, countries).select("country", "iso_code", "order_count", "revenue")
+    return with_iso_code(sums, countries).select("country", "iso_code", "order_count", "revenue")
 
 
 def aov_by_segment(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -45,7 +45,18 @@ class Increment:
         return TableSpec(list(self.groups), columns, [], ddl, "sum", tuple(self.measures))
 
 
+# Orders per customer, which other metrics build on.
+CUSTOMER_ORDERS = "customer_orders"
+
 INCREMENTS = {
+    CUSTOMER_ORDERS: Increment(
+        CUSTOMER_ORDERS,
+        "orders",
+        {"customer_id": lambda: F.col("customer_id")},
+        {"order_count": lambda: F.lit(1).cast("bigint")},
+        {"customer_id": "string", "order_count": "bigint"},
+        "order_count",
+    ),
     "orders_per_hour": Increment(
         "orders_per_hour",
         "orders",

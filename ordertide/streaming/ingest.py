@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordertide.operators.merge import dedupe_customers, dedupe_items, dedupe_orders
+from ordertide.operators.metrics import with_iso_code
 from ordertide.operators.parse import accepted_events, classify_messages, one_per_record, rejected_records
 from ordertide.schemas import RECORD_KEY
 from ordertide.session import use_utc
+from ordertide.streaming.customer_metrics import CUSTOMER_METRICS, customer_states, starting_customer_values
 from ordertide.streaming.increments import (
+    CUSTOMER_ORDERS,
     INCREMENTS,
     batch_delta,
     metric_specs,
@@ -61,13 +64,19 @@ def order_store(spark: SparkSession, root: str, live_metrics: list[str] | None =
     ones recorded when the store was created.
     """
     chosen = _recorded_metrics(spark, root) if live_metrics is None else list(live_metrics)
-    return BatchStore(spark, root, {**INGEST_TABLES, **metric_specs(chosen)})
+    by_customer = {metric_table(m): CUSTOMER_METRICS[m].spec for m in chosen if m in CUSTOMER_METRICS}
+    return BatchStore(
+        spark, root, {**INGEST_TABLES, **metric_specs(m for m in chosen if m in INCREMENTS), **by_customer})
 
 
 def live_metrics_of(store: BatchStore) -> list[str]:
     return [m for m in INCREMENTS if metric_table(m) in store.tables]
 
 
+def customer_metrics_of(store: BatchStore) -> list[str]:
+    return [m for m in CUSTOMER_METRICS if metric_table(m) in store.tables]
+
+
 def batch_changes(classified: DataFrame) -> dict[str, DataFrame]:
     """One micro-batch's changes to every stored table, latest per key within the batch."""
     accepted = accepted_events(classified)
@@ -93,7 +102,7 @@ class OrderIngest:
         store: BatchStore,
         after_table_written: TableHook | None = None,
         refresh: RefreshHook | None = None,
-        compact_every: int | None = None,
+        compact_every: int | None = 50,
     ):
         self.store = store
         self.after_table_written = after_table_written
@@ -135,6 +144,9 @@ class OrderIngest:
                 )
                 delta = batch_delta(self.store, inc, written, before)
                 delta.write.mode("errorifexists").parquet(self.store.batch_path(metric_table(metric), ref))
+            for metric in customer_metrics_of(self.store):
+                delta = CUSTOMER_METRICS[metric].change(customer_states(self.store, ref, before))
+                delta.write.mode("errorifexists").parquet(self.store.batch_path(metric_table(metric), ref))
             newest = classified.where(F.col("reason").isNull()).agg(F.max("created_at").alias("t")).first()["t"]
             self.store.commit(ref, newest)
         finally:
@@ -149,7 +161,7 @@ def start_order_ingest(
     trigger: dict | None = None,
     after_table_written: TableHook | None = None,
     refresh: RefreshHook | None = None,
-    compact_every: int | None = None,
+    compact_every: int | None = 50,
     live_metrics: tuple[str, ...] = (),
     query_name: str | None = None,
 ) -> StreamingQuery:
@@ -161,19 +173,27 @@ def start_order_ingest(
     micro-batch trigger. compact_every: fold committed batches into a new base every
     n batches, so reads stay proportional to the tables rather than to their history.
     live_metrics: metrics to keep by per-batch deltas, fixed when the store is created
-    (orders_per_hour, order_counts, revenue_by_category, reject_rate).
+    (orders_per_hour, order_counts, revenue_by_category, reject_rate, returning_customer_rate,
+    orders_by_customer_country).
     """
     spark = messages.sparkSession
     if order_store(spark, store_root).is_initialized():
         store = order_store(spark, store_root)
     else:
         chosen = list(live_metrics)
-        unknown = set(chosen) - set(INCREMENTS)
+        unknown = set(chosen) - set(INCREMENTS) - set(CUSTOMER_METRICS)
         if unknown:
             raise ValueError(f"unknown live metrics: {sorted(unknown)}")
+        if set(chosen) & set(CUSTOMER_METRICS) and CUSTOMER_ORDERS not in chosen:
+            chosen.append(CUSTOMER_ORDERS)
         store = order_store(spark, store_root, chosen)
         starting = dict(starting_tables or {})
         for metric in chosen:
+            if metric in CUSTOMER_METRICS:
+                if "orders" in starting:
+                    customers = starting.get("customers", store.empty("customers"))
+                    starting[metric_table(metric)] = starting_customer_values(CUSTOMER_METRICS[metric], starting["orders"], customers)
+                continue
             inc = INCREMENTS[metric]
             if inc.source in starting:
                 starting[metric_table(metric)] = starting_values(inc, starting[inc.source])
@@ -217,6 +237,14 @@ def read_current(spark: SparkSession, store_root: str, name: str) -> DataFrame:
 
 
 def read_live_metric(spark: SparkSession, store_root: str, name: str) -> DataFrame:
-    """A metric the order job keeps by deltas: orders_per_hour, order_counts,
-    revenue_by_category or reject_rate."""
-    return read_metric(order_store(spark, store_root), name)
+    """A metric the order job keeps by deltas; see start_order_ingest for their names."""
+    store = order_store(spark, store_root)
+    if name in CUSTOMER_METRICS:
+        return CUSTOMER_METRICS[name].read(store.table(metric_table(name)))
+    return read_metric(store, name)
+
+
+def read_live_orders_by_country(spark: SparkSession, store_root: str, countries: DataFrame) -> DataFrame:
+    """The kept counts of orders by their customer's current country, with its ISO code."""
+    counts = read_live_metric(spark, store_root, "orders_by_customer_country")
+    return with_iso_code(counts, countries).select("country", "iso_code", "order_count")

@@ -11,7 +11,7 @@ current tables, so `every` sets how many batches pass between refreshes.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +62,7 @@ def dashboard_metrics(as_of: date | str | None = None) -> dict[str, MetricFn]:
     """The eight dashboard tiles. The AOV tile shows `as_of`, today (UTC) by default."""
 
     def aov(t: StoreTables) -> DataFrame:
-        day = as_of if as_of is not None else date.today().isoformat()
+        day = as_of if as_of is not None else datetime.now(UTC).date().isoformat()
         return metrics.average_order_value_day(t.orders, day)
 
     def by_country(t: StoreTables) -> DataFrame:

@@ -5,7 +5,7 @@ Layout under the store root:
     base/<version>/<table>/                          starting state, or a compaction
     _base/version=<v>/                               marker: a base version is complete
     batches/<table>/run=<r>/batch=<b>/attempt=<a>/   one attempt's changes to a table
-    _commits/run=<r>/batch=<b>/attempt=<a>/          marker: complete in every table
+    _commits/base=<v>/run=<r>/batch=<b>/attempt=<a>/ marker: complete in every table; <v>: newest base by then
     _checkpoint/                                     the streaming query's checkpoint
 
 Each attempt at a batch writes every table's changes under its own attempt folder and only
@@ -16,7 +16,9 @@ tables at once or not at all, and results do not depend on how the stream was cu
 batches. `run` is the checkpoint's query id, so a fresh checkpoint never mixes with the
 batches of an earlier run. `compact` folds committed batches into a new base version and
 records the last folded batch of each run (a run commits its batches in order), so reads stay
-proportional to the table, not to its history. A `Snapshot` names one state of the store;
+proportional to the table, not to its history. Markers are filed under the base they follow; only
+those of the newest base and the one before it (for batches committed during a compaction) are
+ever listed, so a batch costs the same after ten others as after ten thousand. A `Snapshot` names one state of the store;
 tables read from the same snapshot always show the same batches.
 """
 
@@ -25,12 +27,14 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from ordertide.operators.merge import latest_by_key
 from ordertide.schemas import (
@@ -44,6 +48,7 @@ from ordertide.schemas import (
     RECORD_KEY,
     REJECT_COLUMNS,
 )
+from ordertide.session import use_utc
 from ordertide.sources.tables import CUSTOMER_TYPES, ITEM_TYPES, ORDER_TYPES
 
 
@@ -82,7 +87,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("committed_at", T.TimestampType()),
     ]
 )
-BASE_SCHEMA = "version string, created_at timestamp"
+BASE_SCHEMA = "version string, created_at timestamp, parent string, max_event_time timestamp"
 
 
 class BatchRef(NamedTuple):
@@ -104,6 +109,11 @@ class Snapshot(NamedTuple):
     folded: dict[str, int]
     batches: list[BatchRef]
 
+    @property
+    def committed(self) -> int:
+        """How many batches this state contains; it rises with every commit."""
+        return len({(ref.run, ref.batch) for ref in self.batches}) + sum(last + 1 for last in self.folded.values())
+
 
 class BatchStore:
     """A folder of keyed tables whose changes arrive as committed micro-batches.
@@ -135,18 +145,37 @@ class BatchStore:
             raise RuntimeError("the checkpoint has no metadata yet")
         return json.loads(text["value"])["id"]
 
+    def _recent_bases(self) -> list[str]:
+        base = self._newest_base()
+        return [] if base is None else [v for v in (base["version"], base["parent"]) if v]
+
+    def _markers(self, below: str = "") -> DataFrame | None:
+        """Markers filed under the two newest bases; `below`: only those in this folder there."""
+        found = []
+        for version in self._recent_bases():
+            try:
+                path = f"{self.root}/_commits/base={version}"
+                found.append(self.spark.read.schema(COMMIT_SCHEMA).option("basePath", path).json(path + below))
+            except AnalysisException:
+                continue
+        return reduce(DataFrame.unionByName, found) if found else None
+
     def commits(self) -> DataFrame:
-        """One row per committed batch (its latest committed attempt)."""
-        try:
-            markers = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
-        except AnalysisException:
+        """One row per batch committed since the compaction before the last (its latest committed attempt)."""
+        markers = self._markers()
+        if markers is None:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
         return latest_by_key(markers, ["run", "batch"], ["committed_at", "attempt"])
 
     def committed_attempt(self, run: str, batch: int) -> BatchRef | None:
-        """The committed attempt at a batch, if there is one."""
-        row = self.commits().where((F.col("run") == run) & (F.col("batch") == batch)).first()
-        return None if row is None else BatchRef(run, batch, row["attempt"])
+        """The committed attempt at a batch, if there is one. Looks at this batch's markers only."""
+        markers = self._markers(f"/run={run}/batch={batch}")
+        row = None if markers is None else markers.orderBy(F.desc("committed_at"), F.desc("attempt")).first()
+        if row is not None:
+            return BatchRef(run, batch, row["attempt"])
+        version = self._base_version()
+        folded = {} if version is None else self._folded_batches(version)
+        return BatchRef(run, batch, "folded") if folded.get(run, -1) >= batch else None
 
     def commit(self, ref: BatchRef, max_event_time=None) -> None:
         marker = self.spark.range(1).select(
@@ -156,7 +185,7 @@ class BatchStore:
             F.lit(max_event_time).cast("timestamp").alias("max_event_time"),
             F.current_timestamp().alias("committed_at"),
         )
-        path = f"{self.root}/_commits/run={ref.run}/batch={ref.batch}/attempt={ref.attempt}"
+        path = f"{self.root}/_commits/base={self._base_version()}/run={ref.run}/batch={ref.batch}/attempt={ref.attempt}"
         marker.coalesce(1).write.mode("errorifexists").json(path)
 
     def snapshot(self) -> Snapshot:
@@ -171,15 +200,18 @@ class BatchStore:
 
     # Base and compaction ------------------------------------------------------------
 
-    def _base_version(self) -> str | None:
+    def _newest_base(self):
         try:
             markers = self.spark.read.schema(BASE_SCHEMA).option("recursiveFileLookup", "true").json(
                 f"{self.root}/_base"
             )
-            row = markers.orderBy(F.col("created_at").desc(), F.col("version").desc()).first()
+            return markers.orderBy(F.col("created_at").desc(), F.col("version").desc()).first()
         except AnalysisException:
             return None
-        return None if row is None else row["version"]
+
+    def _base_version(self) -> str | None:
+        base = self._newest_base()
+        return None if base is None else base["version"]
 
     def _folded_batches(self, version: str) -> dict[str, int]:
         """The last batch of each run that a base version contains."""
@@ -196,16 +228,18 @@ class BatchStore:
         self._publish_base(starting, folded={})
 
     def _publish_base(self, tables: dict[str, DataFrame], folded: dict[str, int]) -> None:
-        version = uuid.uuid4().hex
+        version, parent, newest = uuid.uuid4().hex, self._base_version(), self.max_event_time()
         for name, spec in self.tables.items():
             df = tables.get(name)
             if df is None:
-                df = self._empty(name)
+                df = self.empty(name)
             df.select(*spec.columns).write.mode("errorifexists").parquet(f"{self.root}/base/{version}/{name}")
         self.spark.createDataFrame(list(folded.items()), "run string, batch long").coalesce(1).write.mode("errorifexists").parquet(
             f"{self.root}/base/{version}/_folded"
         )
-        marker = self.spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("created_at"))
+        marker = self.spark.range(1).select(
+            F.lit(version).alias("version"), F.current_timestamp().alias("created_at"),
+            F.lit(parent).cast("string").alias("parent"), F.lit(newest).cast("timestamp").alias("max_event_time"))
         marker.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_base/version={version}")
 
     def compact(self) -> None:
@@ -222,22 +256,30 @@ class BatchStore:
 
     # Reading ------------------------------------------------------------------------
 
-    def _empty(self, name: str) -> DataFrame:
+    def empty(self, name: str) -> DataFrame:
+        """A table without rows."""
         return self.spark.createDataFrame([], self.tables[name].ddl)
 
-    def table(self, name: str, keys: DataFrame | None = None, at: Snapshot | None = None) -> DataFrame:
+    def table(
+        self, name: str, keys: DataFrame | None = None, at: Snapshot | None = None, where: Column | None = None
+    ) -> DataFrame:
         """The state of one table: base plus committed batches, combined per key.
 
         keys: restrict to rows with these values of its columns (key columns of the table). The
         restriction is applied to every stored version before they are combined, so a small key
         set is a broadcast filter on the scans and the table itself is never shuffled.
+        where: restrict to rows by columns that never change for a key, such as a record's arrival time.
+        It reaches the scans of all stored versions, so files without such rows are skipped.
         at: the snapshot to read, the present one by default. Pass one to read several tables alike.
         """
         spec = self.tables[name]
         at = self.snapshot() if at is None else at
         reader = self.spark.read.schema(spec.ddl)
-        base = reader.parquet(f"{self.root}/base/{at.version}/{name}") if at.version else self._empty(name)
+        base = reader.parquet(f"{self.root}/base/{at.version}/{name}") if at.version else self.empty(name)
         delta = reader.parquet(*[self.batch_path(name, ref) for ref in at.batches]) if at.batches else None
+        if where is not None:
+            base = base.where(where)
+            delta = None if delta is None else delta.where(where)
         if keys is not None:
             base = base.join(keys, keys.columns, "left_semi")
             delta = None if delta is None else delta.join(keys, keys.columns, "left_semi")
@@ -250,7 +292,42 @@ class BatchStore:
 
     def max_event_time(self, before: BatchRef | None = None):
         """Greatest event time recorded by committed batches other than `before`'s batch."""
-        commits = self.commits()
+        commits, base = self.commits(), self._newest_base()
         if before is not None:
             commits = commits.where(~((F.col("run") == before.run) & (F.col("batch") == before.batch)))
-        return commits.agg(F.max("max_event_time").alias("t")).first()["t"]
+        known = [commits.agg(F.max("max_event_time").alias("t")).first()["t"], base and base["max_event_time"]]
+        return max((t for t in known if t is not None), default=None)
+
+
+class BatchJob:
+    """A foreachBatch body that applies each micro-batch to a store once, whatever is retried.
+
+    Subclasses write their tables for one attempt in `write` and return the batch's newest time.
+    compact_every: fold committed batches into a new base every n batches.
+    """
+
+    def __init__(self, store: BatchStore, compact_every: int | None = 50):
+        self.store = store
+        self.compact_every = compact_every
+
+    def write(self, batch: DataFrame, ref: BatchRef):
+        raise NotImplementedError
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        use_utc(batch.sparkSession)
+        run = self.store.run_id()
+        if self.store.committed_attempt(run, batch_id) is None:
+            ref = new_attempt(run, batch_id)
+            self.store.commit(ref, self.write(batch, ref))
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.store.compact()
+
+    def save(self, name: str, changes: DataFrame, ref: BatchRef) -> None:
+        """Write one table's changes of an attempt."""
+        changes.select(*self.store.tables[name].columns).write.mode("errorifexists").parquet(self.store.batch_path(name, ref))
+
+    def start(self, messages: DataFrame, trigger: dict | None = None) -> StreamingQuery:
+        """Apply a message stream to the store; its checkpoint lives there too."""
+        self.store.initialize({})
+        writer = messages.writeStream.foreachBatch(self).option("checkpointLocation", self.store.checkpoint)
+        return (writer.trigger(**trigger) if trigger else writer).start()

@@ -127,20 +127,50 @@ def landed(request, spark, small, scratch):
     return landing
 
 
-def test_flat_lines_export_writes_each_line_once(spark, small, scratch, landed):
+def committed_rows(spark, store, name):
+    """The rows of all committed batches as they lie in the folder, nothing combined."""
+    from ordertide.streaming.store import BatchStore
+
+    found = BatchStore(spark, store, {})
+    return spark.read.parquet(*[found.batch_path(name, ref) for ref in found.snapshot().batches])
+
+
+def test_flat_lines_folder_holds_each_line_once(spark, small, scratch, landed):
     out = f"{scratch}/lines"
-    exports.start_flat_lines_export(read_file_stream(spark, landed, 1), out, f"{scratch}/ck",
-                                    {"availableNow": True}).awaitTermination()
-    batch = flatten_orders(one_per_record(accepted_events(classify_messages(tables.read_messages(spark, small)))))
-    assert rows(exports.read_flat_lines(spark, out)) == rows(batch)
+    for _ in range(2):
+        exports.start_flat_lines_export(read_file_stream(spark, landed, 1), out, {"availableNow": True}).awaitTermination()
+    batch = rows(flatten_orders(one_per_record(accepted_events(classify_messages(tables.read_messages(spark, small))))))
+    assert rows(committed_rows(spark, out, "order_lines")) == batch
+    assert rows(exports.read_flat_lines(spark, out)) == batch
 
 
-def test_redelivery_stream_equals_batch_rule(spark, small, scratch, landed):
+def test_redelivery_folder_holds_kept_messages(spark, small, scratch, landed, request):
     out = f"{scratch}/dedup"
-    exports.start_message_export(read_file_stream(spark, landed, 1), out, f"{scratch}/ck",
-                                 {"availableNow": True}).awaitTermination()
-    batch = drop_redeliveries(tables.read_messages(spark, small))
-    assert rows(exports.read_without_redeliveries(spark, out)) == rows(batch)
+    exports.start_redelivery_filter(read_file_stream(spark, landed, 1), out, trigger={"availableNow": True}).awaitTermination()
+    want = rows(drop_redeliveries(tables.read_messages(spark, small)))
+    assert rows(exports.read_without_redeliveries(spark, out)) == want
+    folder = committed_rows(spark, out, "messages")
+    withdrawn = folder.where("withdrawn").select("kafka_partition", "kafka_offset")
+    assert withdrawn.distinct().count() == withdrawn.count()
+    left = folder.where("not withdrawn").join(withdrawn, ["kafka_partition", "kafka_offset"], "left_anti")
+    assert rows(left.select("kafka_partition", "kafka_offset", "kafka_ts", "value")) == want
+    if "arrival order" in request.node.name:
+        assert withdrawn.isEmpty()
+
+
+def test_late_copies_withdraw_messages(spark, scratch):
+    from datetime import timedelta
+
+    # Made up: three copies read backwards, one more than an hour after the others, and one read twice.
+    at = dt.datetime(2026, 3, 1, 12)
+    batches = [[(0, 3, 70, b"a"), (0, 9, 300, b"a"), (1, 1, 5, None)], [(0, 2, 20, b"a"), (0, 3, 70, b"a")], [(0, 1, 0, b"a")]]
+    kept = [{(0, 3), (0, 9), (1, 1)}, {(0, 2), (0, 9), (1, 1)}, {(0, 1), (0, 9), (1, 1)}]
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    for batch, want in zip(batches, kept):
+        data = [(p, o, at + timedelta(minutes=m), v) for p, o, m, v in batch]
+        spark.createDataFrame(data, "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value binary").coalesce(1).write.mode("append").parquet(landing)
+        exports.start_redelivery_filter(read_file_stream(spark, landing, 1), out, trigger={"availableNow": True}).awaitTermination()
+        assert {(r.kafka_partition, r.kafka_offset) for r in exports.read_without_redeliveries(spark, out).collect()} == want
 
 
 def test_unpaid_order_alerts_do_not_depend_on_the_order_of_files(spark, small, scratch, landed):
@@ -153,6 +183,78 @@ def test_unpaid_order_alerts_do_not_depend_on_the_order_of_files(spark, small, s
     assert_same_rows(alerts, UNPAID_ORDER_ALERTS_SQL, small)
 
 
+def test_alerts_are_written_when_due_and_withdrawn_by_late_events(spark, scratch):
+    # Made up: order A waits; B moves the clock on; a late payment of A ends its wait after five hours.
+    at = dt.datetime(2026, 3, 1, 12)
+
+    def event(offset, hours, order, status):
+        text = ('{"order_id":"%s","created_at":"2026-03-01T12:00:00+00:00","status":"%s","total_amount":1.0,'
+                '"customer":{"customer_id":"C-00001"},"items":[{"product_id":"P-00001","quantity":1}]}' % (order, status))
+        return 0, offset, at + dt.timedelta(hours=hours), text.encode()
+
+    steps = [([event(1, 0, "A", "placed")], set(), 0), ([event(3, 24, "B", "paid")], set(), 0), ([event(4, 25, "B", "paid")], {"A"}, 1),
+             ([event(5, 26, "B", "paid")], {"A"}, 1), ([event(2, 5, "A", "paid")], set(), 2)]
+    landing, store = f"{scratch}/landing", f"{scratch}/alerts"
+    for batch, want, written in steps:
+        spark.createDataFrame(batch, "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value binary").coalesce(1).write.mode("append").parquet(landing)
+        unpaid.start_unpaid_order_watch(read_file_stream(spark, landing, 1), store, {"availableNow": True}).awaitTermination()
+        assert {r.order_id for r in unpaid.read_unpaid_order_alerts(spark, store).collect()} == want
+        assert committed_rows(spark, store, "alerts").count() == written
+
+
+def test_customer_metrics_equal_batch_metrics_after_every_batch(spark, small, scratch, landed):
+    from ordertide.operators import metrics
+    from ordertide.streaming.ingest import read_live_orders_by_country, read_order_tables
+
+    store, countries, checked = f"{scratch}/store", tables.read_countries(spark, small), []
+
+    def compare(_, ref):
+        current = read_order_tables(spark, store)
+        rate = metrics.returning_customer_rate(current["orders"])
+        assert rows(read_live_metric(spark, store, "returning_customer_rate")) == rows(rate)
+        by_country = metrics.orders_by_country(current["orders"], current["customers"], countries)
+        assert rows(read_live_orders_by_country(spark, store, countries)) == rows(by_country)
+        checked.append(ref.batch)
+
+    start_order_ingest(read_file_stream(spark, landed, 1), store, starting_tables=starting(spark, small),
+                       trigger={"availableNow": True}, refresh=compare, compact_every=2,
+                       live_metrics=("returning_customer_rate", "orders_by_customer_country")).awaitTermination()
+    assert checked == [0, 1, 2]
+
+
+def test_a_batch_lists_only_recent_markers(spark, scratch):
+    from ordertide.streaming.store import BatchRef, BatchStore, new_attempt
+
+    store = BatchStore(spark, f"{scratch}/store", {})
+    store.initialize({})
+    listed = []
+    for k in range(24):
+        assert store.committed_attempt("run", k) is None
+        store.commit(new_attempt("run", k), dt.datetime(2026, 3, 1) + dt.timedelta(days=k))
+        listed.append(store.commits().count())
+        if k % 4 == 3:
+            store.compact()
+    assert max(listed[8:]) <= 8
+    assert store.committed_attempt("run", 3) == BatchRef("run", 3, "folded")
+    assert store.snapshot().committed == 24
+    assert store.max_event_time() == dt.datetime(2026, 3, 24)
+
+
+def test_order_value_tile_shows_the_day_in_utc(monkeypatch):
+    import time
+
+    monkeypatch.setenv("TZ", "Pacific/Kiritimati")
+    time.tzset()
+    try:
+        shown = []
+        monkeypatch.setattr(live.metrics, "average_order_value_day", lambda orders, day: shown.append(day))
+        live.dashboard_metrics()["average_order_value"](type("Tables", (), {"orders": None}))
+        assert shown == [dt.datetime.now(dt.UTC).date().isoformat()]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
 def test_live_metrics_survive_a_failure_after_commit(spark, small, scratch):
     landing, store = land(spark, small, f"{scratch}/landing", 3), f"{scratch}/store"
     failed = []
