@@ -124,3 +124,20 @@ def number_and_next(
         .withColumn(name, F.when(F.col("_at_end"), F.col("_across")).otherwise(F.col("_near")))
         .drop("_local", "_near", "_at_end", "_offset", "_across", "_bucket")
     )
+
+
+def carry_forward(
+    df: DataFrame, keys: list[str], order_by: list[str], value: str, bucket: Column, name: str
+) -> DataFrame:
+    """Add `name`: the last non-null `value` of the same key at or before each row, or null."""
+    so_far = Window.partitionBy(*keys, "_bucket").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    staged = _bucketed(df, bucket).withColumn("_near", F.last(value, ignorenulls=True).over(so_far))
+    place = F.when(F.col(value).isNotNull(), F.struct(*order_by))
+    summaries = staged.groupBy(*keys, "_bucket").agg(F.max_by(value, place).alias("_last"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    summaries = summaries.select(*keys, "_bucket", F.last("_last", ignorenulls=True).over(before).alias("_across"))
+    return (
+        staged.join(summaries, [*keys, "_bucket"], "left")
+        .withColumn(name, F.coalesce("_near", "_across"))
+        .drop("_near", "_across", "_bucket")
+    )

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.operators import metrics
+from ordertide.operators.habits import buying_sessions
 from ordertide.streaming.ingest import ARRIVALS, order_store
 from ordertide.streaming.store import BatchRef, BatchStore
 
@@ -87,6 +88,7 @@ LIVE_METRICS: dict[str, MetricFn] = {
     "revenue_by_category": lambda t: metrics.revenue_by_category(t.items),
     "order_counts": lambda t: order_counts_by_channel_payment(t.orders),
     "reject_rate": lambda t: reject_rate_by_day(t.arrivals),
+    "buying_sessions": lambda t: buying_sessions(t.orders),
 }
 
 

@@ -222,6 +222,16 @@ def test_customer_metrics_equal_batch_metrics_after_every_batch(spark, small, sc
     assert checked == [0, 1, 2]
 
 
+def test_buying_sessions_do_not_depend_on_the_order_of_files(spark, small, scratch, landed):
+    from ordertide.plans.customers_sql import BUYING_SESSIONS_SQL
+
+    store = f"{scratch}/store"
+    refresher = live.metric_refresher({"buying_sessions": live.LIVE_METRICS["buying_sessions"]})
+    start_order_ingest(read_file_stream(spark, landed, 1), store, starting_tables=starting(spark, small),
+                       trigger={"availableNow": True}, refresh=refresher).awaitTermination()
+    assert_same_rows(live.read_live_metric(spark, store, "buying_sessions"), BUYING_SESSIONS_SQL, small)
+
+
 def test_a_batch_lists_only_recent_markers(spark, scratch):
     from ordertide.streaming.store import BatchRef, BatchStore, new_attempt
 
