@@ -54,13 +54,15 @@ def chunk_documents(documents: DataFrame, row: Column) -> DataFrame:
         for batch in batches:
             texts = [t or b"" for t in batch.column(3).cast(pa.binary()).to_pylist()]
             for first, last in slices(np.array([len(t) for t in texts])):
-                buffer, text_ends = joined(texts[first:last])
-                words = words_of(buffer, text_ends, NON_SPACE_BYTES)
+                # An empty text in front, so that the first text's hashes begin like all others'.
+                buffer, ends = joined([b"", *texts[first:last]])
+                words = words_of(buffer, ends, NON_SPACE_BYTES)
+                words = words._replace(text=words.text - 1)
                 end = chunk_ends(gear_hash(buffer)[words.end - 1], words.text) + 1
                 start = np.concatenate([[0], end[:-1]]).astype(np.int64)
                 digest = sequence_hash(words.hash, start, end).view(np.int64)
                 owner = words.text[start] if len(start) else start
-                base = np.concatenate([[0], text_ends[:-1]])[owner]
+                base = ends[:-1][owner]
                 offsets = pa.array(np.searchsorted(owner, np.arange(last - first + 1)), pa.int32())
                 lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (
                     digest, (end - start).astype(np.int32), (words.start[start] - base).astype(np.int32),

@@ -140,6 +140,18 @@ def test_shared_passages_are_cut_from_later_documents(docs, texts, nothing):
     assert substrings.repeated_passages(nothing).count() == 0
 
 
+def test_chunks_do_not_depend_on_the_place_among_other_texts(spark):
+    from pyspark.sql import functions as F
+
+    def chunks(rows):
+        frame = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+        return {r.doc_id: (r.digests, r.starts, r.ends) for r in substrings.chunk_documents(frame, F.col("doc_id")).collect()}
+
+    rows = [(k, prose(k, 90), "") for k in range(40)]
+    alone = [chunks([r])[r[0]] for r in rows[:5]]
+    assert [chunks(rows)[k] for k in range(5)] == alone
+
+
 def test_one_of_many_rows_without_id_keeps_a_shared_opening(spark, scratch):
     opening = prose(300, 60)
     rows = [(None, opening + "\n" + prose(k, 40), 0) for k in (301, 302, 303, 303)]
