@@ -22,6 +22,8 @@ from ordertide.llm.words import NON_SPACE_BYTES, joined, sequence_hash, slices,
 from ordertide.session import new_work_dir
 
 GEAR = np.random.default_rng(32).integers(0, 2**16, 256, dtype=np.uint16)
+#: Most cut passages that are sent to the texts (about 50 MB); with more, texts and cuts are shuffled.
+MOST_SENT = 2_000_000
 REACH = 3
 LEAST_WORDS = 20
 
@@ -124,7 +126,8 @@ def remove_passages(documents: DataFrame, passages: DataFrame, row: str | None =
 
     Removed passages leave a line break. Other columns stay as they are. `row` is the column that
     was given to repeated_passages. Without it rows are known by doc_id and text: if rows may share
-    both, give it, or the copy that should stay is cut too.
+    both, give it, or the copy that should stay is cut too. `passages` should be a stored table: it is
+    counted first, so that whole texts needn't move when there are few cuts.
     """
     keys = [F.col("row").alias("__own")] if row else [F.col("doc_id").alias("__doc"), F.col("text_key").alias("__key")]
     cuts = passages.groupBy(*keys).agg(
@@ -141,5 +144,7 @@ def remove_passages(documents: DataFrame, passages: DataFrame, row: str | None =
         same = documents[row] == F.col("__own")
     else:
         same = documents["doc_id"].eqNullSafe(F.col("__doc")) & (F.xxhash64(documents["text"]) == F.col("__key"))
+    if passages.limit(MOST_SENT + 1).count() <= MOST_SENT:
+        cuts = F.broadcast(cuts)
     shortened = F.when(F.col("__cuts").isNull(), F.col("text")).otherwise(F.array_join(parts, "\n"))
     return documents.join(cuts, same, "left").withColumn("text", shortened).drop("__own", "__doc", "__key", "__cuts")
