@@ -1,7 +1,7 @@
 """Column expressions shared by the operators: JSON checks, event time, money and keys."""
 
 from ordertide.functions.json import is_json_object, top_level_fields
-from ordertide.functions.keys import customer_key, email_for, full_name, iso_timestamp, order_key
+from ordertide.functions.keys import customer_key, email_for, full_name, iso_timestamp, order_key, product_key
 from ordertide.functions.money import cents, cents_sum, half_up_cents
 from ordertide.functions.time import event_time, seconds_between
 
@@ -16,6 +16,7 @@ __all__ = [
     "is_json_object",
     "iso_timestamp",
     "order_key",
+    "product_key",
     "seconds_between",
     "top_level_fields",
 ]

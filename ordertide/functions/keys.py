@@ -16,6 +16,11 @@ def order_key(ts: Column, n: Column) -> Column:
     return F.format_string("ORD-%s-%06d", F.date_format(ts, "yyyyMMdd"), n)
 
 
+def product_key(n: Column) -> Column:
+    """`P-` and the number with at least three digits."""
+    return F.format_string("P-%03d", n)
+
+
 def full_name(first: Column, last: Column) -> Column:
     """First and last name joined by one space."""
     return F.concat_ws(" ", first, last)

@@ -57,9 +57,15 @@ def assemble_orders(orders: DataFrame, customers: DataFrame, items: DataFrame) -
     """One nested event per order row, with customer, ordered items and total."""
     nested = nest_items(price_lines(items))
     header = orders.select("order_id", "customer_id", "created_at", "currency", "status", "channel", "payment_method")
-    joined = join_dimension(header.join(nested, "order_id", "left"), nest_customer(customers), "customer_id", "left")
+    return order_events(
+        join_dimension(header.join(nested, "order_id", "left"), nest_customer(customers), "customer_id", "left")
+    )
+
+
+def order_events(joined: DataFrame) -> DataFrame:
+    """Events from order headers with their customer record, items and total; no items give [] and 0."""
     has_lines = F.col("items").isNotNull()
-    empty_items = F.array().cast(nested.schema["items"].dataType)
+    empty_items = F.array().cast(joined.schema["items"].dataType)
     return joined.select(
         "order_id",
         iso_timestamp(F.col("created_at")).alias("created_at"),

@@ -36,3 +36,17 @@ numbered AS (
 SELECT customer_id, min(created_at) AS session_start, max(created_at) AS session_end, count(*) AS order_count,
     CAST(coalesce(sum(CAST(total_amount AS DECIMAL(20, 2))), 0) AS DOUBLE) AS revenue
 FROM numbered GROUP BY customer_id, session"""
+
+
+# What becomes of each message, with its old value.
+EXPIRED_DATA_ACTIONS_SQL = BASE_CTE + """,
+gone AS (
+    SELECT customer_id FROM (
+        SELECT customer_id, src_ts AS ts FROM shop_customers
+        UNION ALL SELECT customer_id, kafka_ts FROM classified WHERE has_customer
+    ) WHERE customer_id IS NOT NULL GROUP BY 1 HAVING max(ts) < TIMESTAMPTZ '2026-04-15 00:00:00+00'
+)
+SELECT kafka_partition, kafka_offset, kafka_ts, value,
+    CASE WHEN reason = 'malformed' AND kafka_ts < TIMESTAMPTZ '2026-04-15 00:00:00+00' THEN 'removed'
+         WHEN has_customer AND customer_id IN (FROM gone) THEN 'redacted' ELSE 'kept' END AS action
+FROM classified"""
