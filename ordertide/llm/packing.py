@@ -24,6 +24,8 @@ from ordertide.session import new_work_dir
 END_ID = 1
 SPREAD = 64
 STEPS = 128
+#: How much of the program's solution is rounded; the other pieces are free to fill what it leaves.
+SHARES = (1.0, 0.5, 0.1, 0.0)
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = END_ID) -> DataFrame:
@@ -88,17 +90,28 @@ def solve_configurations(counts: np.ndarray, rounds: int = 3000, rate: float = 0
 def plan_sequences(histogram: dict[int, int], capacity: int = 4096, steps: int = STEPS) -> list[tuple[dict[int, int], int]]:
     """Contents (length: pieces) and number of sequences that hold all pieces of a histogram.
 
-    The program works on lengths rounded up to `steps` sizes. Every entry of the plan uses up a
-    length or a configuration, so the plan's size doesn't depend on the number of pieces.
+    The program works on lengths rounded up to `steps` sizes. Its solution is rounded with each of
+    SHARES, and the shortest plan is taken. Every entry of the plan uses up a length or a
+    configuration, so the plan's size doesn't depend on the number of pieces.
     """
-    left = np.zeros(capacity + 1, np.int64)
+    pieces = np.zeros(capacity + 1, np.int64)
     for length, n in histogram.items():
-        left[length] = n
+        pieces[length] = n
     width = -(-capacity // steps)
     sizes = -(-np.arange(capacity + 1) // width)
-    coarse = np.bincount(sizes, left, capacity // width + 1).astype(np.int64)
+    coarse = np.bincount(sizes, pieces, capacity // width + 1).astype(np.int64)
     configurations = solve_configurations(coarse)
     configurations.sort(key=lambda c: -np.flatnonzero(c[0])[-1])
+    plans = (round_solution([(c, n * share) for c, n in configurations], pieces, width) for share in SHARES)
+    return min(plans, key=lambda plan: sum(copies for _, copies in plan))
+
+
+def round_solution(
+    configurations: list[tuple[np.ndarray, float]], pieces: np.ndarray, width: int
+) -> list[tuple[dict[int, int], int]]:
+    """Whole sequences after the configurations, then of the largest pieces that fit, until none is left."""
+    left, capacity = pieces.copy(), len(pieces) - 1
+    sizes = -(-np.arange(capacity + 1) // width)
     plan, owed = [], 0.0
 
     def largest(low: int, high: int, taken: dict[int, int]) -> int:

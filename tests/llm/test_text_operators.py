@@ -191,6 +191,29 @@ def test_token_counts_and_pieces(docs, texts):
         assert end <= 512
 
 
+def best_fit_decreasing(lengths, capacity):
+    """How many sequences it takes to put each piece, longest first, where it leaves the least room."""
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        fitting = [room for room in rooms if room >= length]
+        if fitting:
+            rooms.remove(min(fitting))
+        rooms.append((min(fitting) if fitting else capacity) - length)
+    return len(rooms)
+
+
+@pytest.mark.parametrize("low, high, n", [(1, 512, 700), (100, 260, 500), (165, 175, 300), (512, 512, 5), (1, 3, 400)])
+def test_packing_needs_no_more_sequences_than_best_fit(low, high, n):
+    lengths = [random.Random(n + k).randint(low, high) for k in range(n)]
+    plan = packing.plan_sequences(collections.Counter(lengths), 512)
+    assert all(sum(k * m for k, m in content.items()) <= 512 for content, _ in plan)
+    packed = collections.Counter()
+    for content, copies in plan:
+        packed.update({k: m * copies for k, m in content.items()})
+    assert packed == collections.Counter(lengths)
+    assert sum(copies for _, copies in plan) <= best_fit_decreasing(lengths, 512)
+
+
 def test_white_space_around_special_strings_is_counted_as_in_whole_texts(spark):
     # Made-up joined texts.
     rows = ["a\n\n<|endoftext|>b", "a  <|endoftext|>  b", "<|endoftext|><|endoftext|>\n\n", " \n <|endoftext|>\n\n\nc. <|endoftext", "x <|endoftext|>."]
