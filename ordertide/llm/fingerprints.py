@@ -8,7 +8,8 @@ near fingerprints share two whole blocks at least, so they are joined on every t
 
 A key may be crowded, as when a template has thousands of slightly different copies. There,
 pairs are not enumerated. Fingerprints at most two bits apart meet in a value that is at most
-one bit from each, and no value is near more than 65 fingerprints.
+one bit from each, and no value is near more than 65 fingerprints. Where only one bit may differ,
+the value must be a fingerprint itself, and the others are linked to it.
 """
 
 from __future__ import annotations
@@ -110,12 +111,14 @@ def near_pairs(table: DataFrame, max_bits: int = 2, most_in_key: int = MOST_IN_K
     crowded = keyed.where(F.col("n") > most_in_key).select("fingerprint").distinct()
     met = crowded.select("fingerprint", F.explode(flips).alias("flip")).withColumn(
         "meeting", F.col("fingerprint").bitwiseXOR(F.col("flip")))
-    stars = (
-        met.groupBy("meeting").agg(F.array_sort(F.collect_list("fingerprint")).alias("near"))
-        .where(F.size("near") > 1)
-        .select(F.explode(F.expr("transform(slice(near, 2, size(near)), (x, i) -> struct(near[i] as a, x as b))")).alias("p"))
-        .select("p.a", "p.b").where(differing_bits(F.col("a"), F.col("b")) <= max_bits)
-    )
+    met = met.groupBy("meeting").agg(F.array_sort(F.collect_list("fingerprint")).alias("near")).where(F.size("near") > 1)
+    if max_bits == 2:
+        chained = F.expr("transform(slice(near, 2, size(near)), (x, i) -> struct(near[i] as a, x as b))")
+        stars = met.select(F.explode(chained).alias("p")).select("p.a", "p.b")
+    else:
+        stars = met.where(F.array_contains("near", F.col("meeting"))).select("meeting", F.explode("near").alias("other")).select(
+            F.least("meeting", "other").alias("a"), F.greatest("meeting", "other").alias("b"))
+    stars = stars.where((F.col("a") < F.col("b")) & (differing_bits(F.col("a"), F.col("b")) <= max_bits))
     return pairs.unionByName(stars).distinct()
 
 

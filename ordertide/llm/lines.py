@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]"
-SENTENCE_END = r"""[。！？]|[.!?…]["'”’»)\]]*(?:\s|$)|[;:]\s*$"""
-NAVIGATION = r"[|»›·>][^|»›·>]*[|»›·>]"
+SENTENCE_END = r"""[。！？।॥؟۔]|[.!?…]["'”’»)\]]*(?:\s|$)|[;:]\s*$"""
+NAVIGATION = r"[|›·>][^|›·>]*[|›·>]"
 BOILERPLATE = (
     r"(?i)\b(?:cookies?|javascript|privacy policy|terms of (?:use|service)|all rights reserved"
     r"|copyright|lorem ipsum|sign up|log ?in|subscribe|click here|read more|licen[sc]ed? under)\b"

@@ -75,6 +75,14 @@ def test_bad_lines_lose_a_text(spark):
     assert {r.doc_id: r.kept for r in lines.clean_lines(rows).collect()} == {1: True, 2: False}
 
 
+@pytest.mark.parametrize("line, good", [
+    ("Il dit « oui », puis « non », et s'en alla.", True), ("यह एक पूरा वाक्य है।", True), ("هل هذا سؤال؟", True),
+    ("یہ ایک جملہ ہے۔", True), ("Home › News › Sport.", False), ("no end", False),
+])
+def test_lines_of_prose_in_other_scripts_are_good(spark, line, good):
+    assert lines.clean_lines(spark.createDataFrame([(1, line, "")], SCHEMA)).first().kept == good
+
+
 @pytest.mark.parametrize("limits", [{}, {"part_words": 5}, {"part_words": 5, "most_terms": 3}])
 def test_contamination_equals_brute_force(spark, docs, nothing, texts, limits):
     find = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+").findall
@@ -99,17 +107,18 @@ def test_contamination_equals_brute_force(spark, docs, nothing, texts, limits):
     assert contamination.find_contamination(nothing, spark.createDataFrame(items, "item_id long, text string")).count() == 0
 
 
+@pytest.mark.parametrize("max_bits", [0, 1, 2])
 @pytest.mark.parametrize("most_in_key", [1, 256])
-def test_fingerprint_links_connect_all_near_pairs(spark, most_in_key):
+def test_fingerprint_links_connect_all_near_pairs(spark, most_in_key, max_bits):
     rng = random.Random(3)
     marks = [rng.getrandbits(64) for _ in range(40)]
-    marks += [m ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)) for m in marks for _ in range(5)]
+    marks += [m ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)) for m in marks for _ in range(5)] + [3, 7, 10, 11]
     signed = sorted({m - (1 << 64) * (m >> 63) for m in marks})
     table = fingerprints.pivot_table(spark.createDataFrame([(m,) for m in signed], "fingerprint long"))
     label = {m: m for m in signed}
     from_links = dict(label)
-    pairs = [(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= 2]
-    links = [(r.a, r.b) for r in fingerprints.near_pairs(table, 2, most_in_key).collect()]
+    pairs = [(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= max_bits]
+    links = [(r.a, r.b) for r in fingerprints.near_pairs(table, max_bits, most_in_key).collect()]
     assert set(links) <= set(pairs)
     for labels, edges in ((label, pairs), (from_links, links)):
         changed = True
