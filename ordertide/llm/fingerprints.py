@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.llm.components import label_components
+from ordertide.llm.tokens import forget_encoders
 from ordertide.session import new_work_dir
 
 SEED = 42
@@ -57,6 +58,7 @@ def fingerprint_documents(documents: DataFrame, shingle: int = 3) -> DataFrame:
     """doc_id and the fingerprint (bigint) of every whole text; null texts have no words."""
 
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         for batch in batches:
             texts = batch.column(1).cast(pa.binary())
             marks = [simhash(t.as_py() or b"", shingle) for t in texts]

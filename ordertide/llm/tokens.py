@@ -113,6 +113,13 @@ def piece_encoder(path: str, keep: Callable, spaces: bool) -> PieceEncoder:
     return PieceEncoder(path, keep, spaces)
 
 
+def forget_encoders() -> None:
+    """Free what this worker keeps for encoding and return unused memory, for tasks that don't encode."""
+    piece_encoder.cache_clear()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def count_tokens(documents: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame:
     """Tokens of every whole text under a byte-level tokenizer file of the tokenizers library.
 

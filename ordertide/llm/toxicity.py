@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.llm.tokens import forget_encoders
 from ordertide.llm.words import slices
 
 BUCKETS = 22
@@ -137,17 +138,19 @@ def score(documents: DataFrame, classifier: Classifier) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(classifier)
 
     @F.pandas_udf("double")
-    def of_text(texts):
+    def of_text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        forget_encoders()
         model = shared.value
-        data, out = [(t or "").encode() for t in texts], np.empty(len(texts))
-        for first, last, buckets, ends in grams_of(data):
-            feature = model.feature[buckets]
-            at = np.flatnonzero(feature)
-            pairs = np.unique(np.searchsorted(ends, at, "right") * (len(model.weights) + 1) + feature[at] - 1)
-            text, column = np.divmod(pairs, len(model.weights) + 1)
-            total = np.bincount(text, model.weights[column], last - first)[: last - first] + model.bias
-            out[first:last] = 1 / (1 + np.exp(-np.clip(total, -500, 500)))
-        return pd.Series(out)
+        for texts in batches:
+            data, out = [(t or "").encode() for t in texts], np.empty(len(texts))
+            for first, last, buckets, ends in grams_of(data):
+                feature = model.feature[buckets]
+                at = np.flatnonzero(feature)
+                pairs = np.unique(np.searchsorted(ends, at, "right") * (len(model.weights) + 1) + feature[at] - 1)
+                text, column = np.divmod(pairs, len(model.weights) + 1)
+                total = np.bincount(text, model.weights[column], last - first)[: last - first] + model.bias
+                out[first:last] = 1 / (1 + np.exp(-np.clip(total, -500, 500)))
+            yield pd.Series(out)
 
     return documents.withColumn("score", of_text("text"))
 

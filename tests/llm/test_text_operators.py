@@ -272,3 +272,21 @@ def test_toxicity_is_learned_from_confirmed_and_unlabelled_texts(spark):
     held_out = [r for r in scored.values() if r.held_out and r.doc_id < 900]
     assert sum(r.predicted == (r.doc_id % 5 == 0) for r in held_out) > 0.95 * len(held_out)
     assert 0 <= scored[900].score < 0.5
+
+
+def test_whole_pipeline_keeps_clean_documents_and_packs_them(spark, scratch):
+    # Made-up marker word for toxic texts.
+    toxic = {k for k in range(600) if k % 5 == 0}
+    rows = [(k, prose(k, 60) + (" vilegrub " + prose(k, 5) if k in toxic else ""), "") for k in range(600)]
+    rows += [(600, rows[1][1], ""), (601, None, ""), (602, prose(700, 30), "")]
+    spark.createDataFrame(rows, SCHEMA).selectExpr("*", "cast(length(text) as long) n_chars").write.parquet(scratch + "/documents.parquet")
+    spark.createDataFrame([(k, int(k in toxic)) for k in range(600)], "doc_id long, toxic int").write.parquet(scratch + "/labels.parquet")
+    spark.createDataFrame([(1, prose(700, 30))], "item_id long, text string").write.parquet(scratch + "/benchmark.parquet")
+    packed = corpus_pipeline.run(spark, scratch).collect()
+    kept, clean = {r.doc_id for r in packed}, set(range(600)) - toxic
+    assert len(clean - kept) < 0.02 * len(clean) and len(toxic & kept) < 0.05 * len(toxic)
+    assert 601 in kept and not {600, 602} & kept
+    used = collections.Counter()
+    for r in packed:
+        used[r.sequence_id] += r.length
+    assert max(used.values()) <= 4096
