@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -31,8 +33,11 @@ WITH_SPACES = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 UNSURE_SPACE = re.compile("[\x1c-\x1f]")
 #: Marks that can join with the ASCII letter before them into one character.
 JOINING_MARK = re.compile("[̀-ͯ]|<\\|")
-#: A word and the sentence marks after it, which never share a token.
-CLOSED_WORD = re.compile(r"(?s)(.*[0-9A-Za-z])([.,;:!?]+)")
+#: A word and the marks after it, which never share a token.
+CLOSED_WORD = re.compile(r"(?s)(.*[0-9A-Za-zß-öø-ÿ])([.,;:!?#$%&*]+)")
+#: Words of these letters may go straight to the vocabulary, see letter_spelling.
+LETTERS = "".join(map(chr, [*range(ord("a"), ord("z") + 1), *range(ord("ß"), ord("ö") + 1), *range(ord("ø"), ord("ÿ") + 1)]))
+PLAIN_WORD = re.compile(f"[{LETTERS}]+")
 
 
 def count_ids(ids: list[int]) -> int:
@@ -41,7 +46,27 @@ def count_ids(ids: list[int]) -> int:
 
 def pack_ids(ids: list[int]) -> bytes:
     """The ids as little-endian unsigned 32-bit integers."""
-    return np.array(ids, "<u4").tobytes()
+    packed = array("I", ids)
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()
+
+
+def letter_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """What the tokenizer makes of each of LETTERS before it looks at its vocabulary.
+
+    None if it doesn't keep words of them whole, or if an added token is such a word.
+    """
+
+    def spell(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else [text]
+
+    spelled = ["".join(spell(letter)) for letter in LETTERS]
+    added = [t.content.strip().lower() for t in tokenizer.get_added_tokens_decoder().values()]
+    if spell(LETTERS) != ["".join(spelled)] or any(map(PLAIN_WORD.fullmatch, added)):
+        return None
+    return dict(zip(map(ord, LETTERS), spelled))
 
 
 class PieceEncoder:
@@ -56,6 +81,7 @@ class PieceEncoder:
     def __init__(self, path: str, keep: Callable, spaces: bool):
         self.tokenizer, self.keep, self.spaces, self.known = Tokenizer.from_file(path), keep, spaces, {}
         self.older, self.kept = {}, 0
+        self.vocabulary, self.spelling = self.tokenizer.model, letter_spelling(self.tokenizer)
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.special = re.compile("|".join(
             re.escape(t.content) for t in sorted(added, key=lambda t: -len(t.content))) or "(?!)")
@@ -82,14 +108,20 @@ class PieceEncoder:
 
     def learn(self, pieces: set[str]) -> None:
         """Remember pieces: older ones as they were, others after encoding them."""
-        again = pieces.intersection(self.older)
-        self.known.update(zip(again, map(self.older.pop, again)))
+        again = pieces & self.older.keys()
         pieces = pieces - again
         closed = {p: m.groups() for p in pieces if (m := CLOSED_WORD.fullmatch(p))}
-        todo = list(set(chain(pieces.difference(closed), *closed.values())).difference(self.known))
-        for first, last in slices(np.array([len(p) for p in todo]), BATCH_BYTES):
-            encoded = self.tokenizer.encode_batch_fast(todo[first:last], add_special_tokens=False)
-            self.known.update(zip(todo[first:last], (self.keep(e.ids) for e in encoded)))
+        todo = set(chain(pieces.difference(closed), *closed.values())).difference(self.known)
+        again |= todo & self.older.keys()
+        todo = list(todo - again)
+        self.known.update(zip(again, map(self.older.pop, again)))
+        plain = [p for p in todo if PLAIN_WORD.fullmatch(p)] if self.spelling else []
+        for p in plain:
+            self.known[p] = self.keep([t.id for t in self.vocabulary.tokenize(p.translate(self.spelling))])
+        others = list(set(todo).difference(plain))
+        for first, last in slices(np.array([len(p) for p in others]), BATCH_BYTES):
+            encoded = self.tokenizer.encode_batch_fast(others[first:last], add_special_tokens=False)
+            self.known.update(zip(others[first:last], (self.keep(e.ids) for e in encoded)))
         self.known.update((p, self.known[word] + self.known[marks]) for p, (word, marks) in closed.items())
         new = [*again, *todo, *closed]
         self.kept += sum(map(len, new)) + PIECE_COST * len(new)

@@ -182,6 +182,24 @@ def test_stages_tell_rows_with_the_same_or_no_id_apart(spark, scratch):
         assert {(r.doc_id, r.text) for r in clean.collect()} == {(None, a), (None, b), (7, c), (3, d), (9, e)}
 
 
+@pytest.mark.parametrize("name, spaces", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
+def test_plain_words_go_straight_to_the_vocabulary(name, spaces):
+    whole, encoder = Tokenizer.from_file(tokenizer(name)), tokens.PieceEncoder(tokenizer(name), tokens.pack_ids, spaces)
+    words = ["word", "naïve", "straße", "þýða", "œuvre", "Éclair", "e\u0301te", "don't", "'s", "x2", "a÷b", "日本"]
+    words += [w + marks for w in words for marks in (".", "***", "$$$", "?!", "#1", "…")]
+    seen = []
+
+    class Watched:
+        def encode_batch_fast(self, pieces, **options):
+            seen.extend(pieces)
+            return whole.encode_batch_fast(pieces, **options)
+
+    encoder.tokenizer = Watched()
+    for ids, word in zip(encoder.encode(words), words, strict=True):
+        assert b"".join(ids) == tokens.pack_ids(whole.encode(word, add_special_tokens=False).ids), word
+    assert not {"word", "naïve", "straße", "þýða", "word***", "naïve."} & set(seen) and "x2" in seen
+
+
 def test_token_counts_and_pieces(docs, texts):
     whole = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     for r in tokens.count_tokens(docs, tokenizer("byte_bpe_50k.json")).collect():
